@@ -1,0 +1,61 @@
+"""Compare a Spark result with SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import decimal
+import glob
+import math
+import os
+import tempfile
+from collections import Counter
+
+import duckdb
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    spill = tempfile.mkdtemp(prefix="duckdb-spill-", dir="/tmp")
+    con.execute(f"SET temp_directory = '{spill}'")
+    con.execute("SET max_temp_directory_size = '4GB'")
+    con.execute("SET memory_limit = '4GB'")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    return cols, rel.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, bool) or v is None:
+        return v
+    if isinstance(v, (float, decimal.Decimal)):
+        f = float(v)
+        if math.isnan(f):
+            return "nan"
+        return round(f, 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    rows = df.collect()
+    return df.columns, [tuple(r) for r in rows]
+
+
+def assert_same_rows(df, folder: str, sql: str) -> int:
+    """Assert equal column names and equal multisets of rows; return the row count."""
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duckdb_rows(folder, sql)
+    assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
+    s = Counter(tuple(_norm(v) for v in r) for r in s_rows)
+    d = Counter(tuple(_norm(v) for v in r) for r in d_rows)
+    if s != d:
+        only_s = list((s - d).items())[:5]
+        only_d = list((d - s).items())[:5]
+        raise AssertionError(
+            f"rows differ: spark {sum(s.values())} rows, duckdb {sum(d.values())} rows;\n"
+            f"only in spark: {only_s}\nonly in duckdb: {only_d}"
+        )
+    return sum(s.values())
