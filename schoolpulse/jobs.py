@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolpulse.config import DEFAULT_YEAR
-from schoolpulse.plans import audits, extracts, growth, reports
+from schoolpulse.plans import audits, extracts, growth, identity, load_checks, models, reports
 from schoolpulse.sources.publish import read_snapshot, snapshot_publish, view_definition, work_root
 from schoolpulse.sources.tables import SchoolTables
+from schoolpulse.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, data_dir: str) -> SchoolTables:
@@ -381,6 +382,71 @@ def summer_slide(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.build_summer_slide(_t(spark, data_dir))
 
 
+# --- approximate load checks ---------------------------------------------------------------
+
+
+def approx_rit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile scores per season and discipline."""
+    return load_checks.build_approx_rit_quantiles(_t(spark, data_dir))
+
+
+def approx_distinct_test_takers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact attempts and approximate distinct takers per test."""
+    return load_checks.build_approx_distinct_test_takers(_t(spark, data_dir))
+
+
+def frequent_test_local_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local IDs holding an outsized share of all attempts, found in one approximate pass."""
+    return load_checks.build_frequent_test_local_ids(_t(spark, data_dir))
+
+
+# --- identity resolution --------------------------------------------------------------------
+
+
+def staff_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff export lines grouped into people through shared user IDs or e-mail addresses."""
+    return identity.build_staff_identity(_t(spark, data_dir).staff_export)
+
+
+def student_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student records of every source linked into one identity per student."""
+    return identity.build_student_identity(_t(spark, data_dir))
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+
+def assessment_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream test results into a de-duplicated attempts table that survives restarts."""
+    source = f"{data_dir.rstrip('/')}/assessments.parquet"
+    return streams.ingest_attempts(spark, source, streams.stream_home(spark, "assessment_ingest", source))
+
+
+def weekly_test_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running weekly attempt counts by season and discipline, kept up to date as results arrive."""
+    source = f"{data_dir.rstrip('/')}/assessments.parquet"
+    return streams.weekly_volume(spark, source, streams.stream_home(spark, "weekly_test_volume", source))
+
+
+def student_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge arriving student exports into a current-students table keyed by student ID."""
+    source = f"{data_dir.rstrip('/')}/student_export.parquet"
+    return streams.upsert_current(spark, source, streams.stream_home(spark, "student_current", source))
+
+
+# --- models ---------------------------------------------------------------------------------
+
+
+def spring_rit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted spring score per student and subject from the fall attempt."""
+    return models.build_spring_rit_forecast(_t(spark, data_dir))
+
+
+def goal_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each student misses the fall-to-spring tiered goal."""
+    return models.build_goal_risk_classifier(_t(spark, data_dir))
+
+
 # --- reference SQL of jobs that combine several plans ----------------------------------------
 
 REPORT_VIEWS_REFRESH_SQL = f"""

@@ -323,7 +323,7 @@ STAY_ANOMALIES_SQL = """
 SELECT student_id, site_id, site_name, start_date, end_date,
   list_filter([CASE WHEN end_date < start_date THEN 'ends_before_start' END,
                CASE WHEN end_date IS NULL THEN 'no_end_date' END,
-               CASE WHEN site_id IS NULL THEN 'no_site' END], x -> x IS NOT NULL) AS problems,
+               CASE WHEN site_id IS NULL THEN 'no_site' END], lambda x: x IS NOT NULL) AS problems,
   count(*) AS copies
 FROM site_affiliations
 GROUP BY ALL
@@ -372,7 +372,7 @@ SELECT * FROM (
     CASE WHEN discipline IS NULL THEN 'no_discipline' END,
     CASE WHEN percentile IS NULL OR percentile NOT BETWEEN 1 AND 99 THEN 'bad_percentile' END,
     CASE WHEN rit_score IS NULL THEN 'no_score' END,
-    CASE WHEN standard_error IS NULL THEN 'no_error' END], x -> x IS NOT NULL) AS reasons
+    CASE WHEN standard_error IS NULL THEN 'no_error' END], lambda x: x IS NOT NULL) AS reasons
   FROM assessments a) v
 WHERE len(reasons) > 0
 """

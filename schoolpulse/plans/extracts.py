@@ -295,7 +295,7 @@ g AS (
 SELECT user_id, lines, list_sort(list_filter([
     CASE WHEN d_email_address THEN 'email_address' END, CASE WHEN d_last_name THEN 'last_name' END,
     CASE WHEN d_first_name THEN 'first_name' END, CASE WHEN d_middle_name THEN 'middle_name' END,
-    CASE WHEN d_gender THEN 'gender' END, CASE WHEN d_education THEN 'education' END], x -> x IS NOT NULL)) AS fields
+    CASE WHEN d_gender THEN 'gender' END, CASE WHEN d_education THEN 'education' END], lambda x: x IS NOT NULL)) AS fields
 FROM g
 WHERE d_email_address OR d_last_name OR d_first_name OR d_middle_name OR d_gender OR d_education
 """
@@ -368,10 +368,10 @@ r AS (
     CASE WHEN drop_date IS NOT NULL AND NOT coalesce({_DATE_OK_SQL.format(c='drop_date')}, false)
          THEN 'bad_drop_date' END,
     CASE WHEN NOT coalesce(trim(grade) = 'KG'
-              OR (regexp_full_match(trim(grade), '[0-9]{{1,2}}') AND CAST(trim(grade) AS INTEGER) <= 12), false)
+              OR (regexp_full_match(trim(grade), '[0-9]{{1,2}}') AND TRY_CAST(trim(grade) AS INTEGER) <= 12), false)
          THEN 'bad_grade' END,
     CASE WHEN school_year IS DISTINCT FROM '2021-2022' THEN 'bad_school_year' END
-  ], x -> x IS NOT NULL) AS reasons
+  ], lambda x: x IS NOT NULL) AS reasons
   FROM s)
 SELECT * FROM r WHERE len(reasons) > 0
 """

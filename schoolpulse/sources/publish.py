@@ -66,22 +66,50 @@ def current_version(spark: SparkSession, location: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def _new_version(location: str, label: str | None) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    name = f"{label}-{stamp}" if label else stamp
+    return f"{location.rstrip('/')}/{VERSION_PREFIX}{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _commit(spark: SparkSession, target: str) -> None:
+    jvm, fs, path = _fs_and_path(spark, target)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path, COMMIT_MARKER), False).close()
+
+
 def snapshot_publish(df: DataFrame, location: str, single_file: bool = False) -> str:
     """Publish ``df`` as headed CSV, making it the current snapshot at ``location``.
 
     Returns the folder of the new publication. ``single_file`` writes one part
     file, which suits small outputs only; the default writes one part per task.
     """
-    spark = df.sparkSession
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    target = f"{location.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:12]}"
+    target = _new_version(location, None)
     out = df.coalesce(1) if single_file else df
     out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(target)
-    jvm, fs, path = _fs_and_path(spark, target)
-    fs.create(jvm.org.apache.hadoop.fs.Path(path, COMMIT_MARKER), False).close()
+    _commit(df.sparkSession, target)
     return target
 
 
+def publish_parquet(df: DataFrame, location: str, label: str | None = None) -> str:
+    """Publish ``df`` as a new committed Parquet version under ``location``.
+
+    ``label`` (such as a zero-padded batch number) sorts versions ahead of the
+    time stamp, so a later batch is always the current one.
+    """
+    target = _new_version(location, label)
+    df.write.mode("errorifexists").parquet(target)
+    _commit(df.sparkSession, target)
+    return target
+
+
+def read_committed_parquet(spark: SparkSession, location: str, schema) -> DataFrame:
+    """The current Parquet version under ``location``; empty with ``schema`` if none."""
+    version = current_version(spark, location)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(version)
+
+
 def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """Read the current snapshot at ``location`` as text columns."""
     version = current_version(spark, location)
