@@ -12,14 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolpulse.config import FALL, SPRING, WINTER
-from schoolpulse.operators.sketches import approx_distinct, approx_quantiles, frequent_items
+from schoolpulse.operators.sketches import approx_distinct, frequent_items, nearest_rank_quantiles
 from schoolpulse.sources.tables import SchoolTables
 
 
 def build_approx_rit_quantiles(t: SchoolTables, terms=(FALL, WINTER, SPRING)) -> DataFrame:
-    """Approximate 10th, 50th and 90th percentile scale scores per season and discipline."""
+    """10th, 50th and 90th percentile scale scores per season and discipline.
+
+    Each is the score at the position nearest to q * n, which every rank
+    tolerance of a quantile sketch accepts; see ``nearest_rank_quantiles``.
+    """
     a = t.assessments.where(F.col("term_name").isin(list(terms)) & F.col("rit_score").isNotNull())
-    out = approx_quantiles(a, ["term_name", "discipline"], "rit_score", [0.1, 0.5, 0.9])
+    out = nearest_rank_quantiles(a, ["term_name", "discipline"], "rit_score", [0.1, 0.5, 0.9])
     return out.select(
         "term_name", "discipline", "n",
         F.col("_p0").cast("int").alias("p10"), F.col("_p1").cast("int").alias("p50"),

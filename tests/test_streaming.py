@@ -26,6 +26,9 @@ def test_ingest_is_exactly_once_across_batches_and_restarts(spark, sf001, scratc
     # Simulate a stop after the sink wrote the last batch but before it was committed:
     commits = sorted(glob.glob(os.path.join(home, "checkpoint", "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
     os.remove(commits[-1])
+    crc = os.path.join(os.path.dirname(commits[-1]), f".{os.path.basename(commits[-1])}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
     out = streams.ingest_attempts(spark, src, home, max_files_per_trigger=1)
     assert_same_rows(out, sf001, streams.ASSESSMENT_STREAM_INGEST_SQL)
     # A rerun with nothing new changes nothing.
