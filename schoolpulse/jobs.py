@@ -163,21 +163,26 @@ def student_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_views_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(Re)define the dashboard, demographics and enrollment views; report their sizes."""
+    """(Re)define the dashboard, demographics and enrollment views; report their sizes.
+
+    Each view is read in full once (every column evaluated), so the refresh
+    fails exactly when reading a view would, such as on an unknown grade.
+    """
     t = _t(spark, data_dir)
     views = [
         ("growth_dashboard", growth.build_growth_dashboard(t)),
         ("student_demographics", reports.build_student_demographics(t.student_report)),
         ("student_enrollments", reports.build_student_enrollments(t.student_report, t.withdrawals)),
     ]
-    out = None
+    rows = []
     for name, df in views:
         view_definition(spark, name, df)
-        counted = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("view_name"), F.lit(len(df.columns)).cast("int").alias("column_count"), "row_count"
-        )
-        out = counted if out is None else out.unionByName(counted)
-    return out
+        view = spark.table(name)
+        checked = view.agg(
+            F.count(F.lit(1)).alias("n"), F.max(F.xxhash64(*[F.col(f"`{c}`") for c in view.columns])).alias("h")
+        ).first()
+        rows.append((name, len(view.columns), int(checked["n"])))
+    return spark.createDataFrame(rows, "view_name string, column_count int, row_count bigint")
 
 
 def entry_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,20 +423,20 @@ def student_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame
 
 def assessment_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream test results into a de-duplicated attempts table that survives restarts."""
-    source = f"{data_dir.rstrip('/')}/assessments.parquet"
-    return streams.ingest_attempts(spark, source, streams.stream_home(spark, "assessment_ingest", source))
+    home = streams.stream_home(spark, "assessment_ingest", data_dir)
+    return streams.ingest_attempts(spark, data_dir, "assessments*.parquet", home)
 
 
 def weekly_test_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running weekly attempt counts by season and discipline, kept up to date as results arrive."""
-    source = f"{data_dir.rstrip('/')}/assessments.parquet"
-    return streams.weekly_volume(spark, source, streams.stream_home(spark, "weekly_test_volume", source))
+    home = streams.stream_home(spark, "weekly_test_volume", data_dir)
+    return streams.weekly_volume(spark, data_dir, "assessments*.parquet", home)
 
 
 def student_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge arriving student exports into a current-students table keyed by student ID."""
-    source = f"{data_dir.rstrip('/')}/student_export.parquet"
-    return streams.upsert_current(spark, source, streams.stream_home(spark, "student_current", source))
+    home = streams.stream_home(spark, "student_current", data_dir)
+    return streams.upsert_current(spark, data_dir, "student_export*.parquet", home)
 
 
 # --- models ---------------------------------------------------------------------------------

@@ -45,12 +45,13 @@ def stream_home(spark: SparkSession, job: str, source: str) -> str:
     return f"{work_root(spark)}/streams/{job}-{tag}"
 
 
-def _source(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+def _source(spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Parquet files named like ``pattern`` arriving in ``folder``, oldest first."""
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -61,10 +62,10 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 def ingest_attempts(
-    spark: SparkSession, source: str, home: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, pattern: str, home: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Append each distinct attempt of ``source`` once to the table under ``home``."""
-    attempts = _source(spark, source, max_files_per_trigger)
+    """Append each distinct attempt arriving in ``folder`` once to the table under ``home``."""
+    attempts = _source(spark, folder, pattern, max_files_per_trigger)
     query = (
         attempts.dropDuplicates(attempts.columns)
         .writeStream.format("parquet")
@@ -85,9 +86,11 @@ def weekly_counts(attempts: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("attempts"))
 
 
-def weekly_volume(spark: SparkSession, source: str, home: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def weekly_volume(
+    spark: SparkSession, folder: str, pattern: str, home: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running weekly attempt counts; each batch publishes the full, small count table."""
-    counts = weekly_counts(_source(spark, source, max_files_per_trigger))
+    counts = weekly_counts(_source(spark, folder, pattern, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         publish_parquet(batch, f"{home}/table", label=f"{batch_id:012d}")
@@ -111,9 +114,11 @@ def merge_latest(current: DataFrame | None, lines: DataFrame) -> DataFrame:
     return dedup_keep_last(both, ["student_id"], list(EXPORT_POSITION))
 
 
-def upsert_current(spark: SparkSession, source: str, home: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge each arriving student export into the current-students table under ``home``."""
-    exports = _source(spark, source, max_files_per_trigger)
+def upsert_current(
+    spark: SparkSession, folder: str, pattern: str, home: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Merge each student export arriving in ``folder`` into the current-students table under ``home``."""
+    exports = _source(spark, folder, pattern, max_files_per_trigger)
     table = f"{home}/table"
     cols = list(STUDENT_EXTRACT_COLUMNS) + list(EXPORT_POSITION)
     schema = ", ".join(f"`{c}` string" for c in STUDENT_EXTRACT_COLUMNS) + ", exported_at timestamp_ntz, line_no int"

@@ -21,7 +21,7 @@ def _split(spark, table_path, folder, parts):
 def test_ingest_is_exactly_once_across_batches_and_restarts(spark, sf001, scratch_dir):
     src = _split(spark, os.path.join(sf001, "assessments.parquet"), os.path.join(scratch_dir, "in"), 4)
     home = os.path.join(scratch_dir, "ingest")
-    out = streams.ingest_attempts(spark, src, home, max_files_per_trigger=1)
+    out = streams.ingest_attempts(spark, src, "*.parquet", home, max_files_per_trigger=1)
     assert_same_rows(out, sf001, streams.ASSESSMENT_STREAM_INGEST_SQL)
     # Simulate a stop after the sink wrote the last batch but before it was committed:
     commits = sorted(glob.glob(os.path.join(home, "checkpoint", "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
@@ -29,19 +29,19 @@ def test_ingest_is_exactly_once_across_batches_and_restarts(spark, sf001, scratc
     crc = os.path.join(os.path.dirname(commits[-1]), f".{os.path.basename(commits[-1])}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    out = streams.ingest_attempts(spark, src, home, max_files_per_trigger=1)
+    out = streams.ingest_attempts(spark, src, "*.parquet", home, max_files_per_trigger=1)
     assert_same_rows(out, sf001, streams.ASSESSMENT_STREAM_INGEST_SQL)
     # A rerun with nothing new changes nothing.
-    out = streams.ingest_attempts(spark, src, home)
+    out = streams.ingest_attempts(spark, src, "*.parquet", home)
     assert_same_rows(out, sf001, streams.ASSESSMENT_STREAM_INGEST_SQL)
 
 
 def test_weekly_volume_counts_every_row_once(spark, sf001, scratch_dir):
     src = _split(spark, os.path.join(sf001, "assessments.parquet"), os.path.join(scratch_dir, "in"), 3)
     home = os.path.join(scratch_dir, "weekly")
-    out = streams.weekly_volume(spark, src, home, max_files_per_trigger=1)
+    out = streams.weekly_volume(spark, src, "*.parquet", home, max_files_per_trigger=1)
     assert_same_rows(out, sf001, streams.WEEKLY_TEST_VOLUME_STREAM_SQL)
-    out = streams.weekly_volume(spark, src, home, max_files_per_trigger=1)
+    out = streams.weekly_volume(spark, src, "*.parquet", home, max_files_per_trigger=1)
     assert_same_rows(out, sf001, streams.WEEKLY_TEST_VOLUME_STREAM_SQL)
     monday = out.select(F.dayofweek("week_start").alias("d")).distinct().collect()
     assert [r["d"] for r in monday] == [2]
@@ -50,11 +50,10 @@ def test_weekly_volume_counts_every_row_once(spark, sf001, scratch_dir):
 def test_upsert_keeps_latest_line_per_student(spark, odd_dir, scratch_dir):
     exports = spark.read.parquet(os.path.join(odd_dir, "student_export.parquet"))
     src = os.path.join(scratch_dir, "in")
-    for i, f in enumerate(sorted(r["export_file"] for r in exports.select("export_file").distinct().collect())):
-        exports.where(F.col("export_file") == f).write.parquet(os.path.join(src, f"part{i}"))
-    glob_src = os.path.join(src, "*")
+    for f in (sorted(r["export_file"] for r in exports.select("export_file").distinct().collect())):
+        exports.where(F.col("export_file") == f).coalesce(1).write.mode("append").parquet(src)
     home = os.path.join(scratch_dir, "upsert")
-    out = streams.upsert_current(spark, glob_src, home, max_files_per_trigger=1)
+    out = streams.upsert_current(spark, src, "*.parquet", home, max_files_per_trigger=1)
     assert_same_rows(out, odd_dir, streams.STUDENT_CURRENT_UPSERT_SQL)
-    out = streams.upsert_current(spark, glob_src, home)
+    out = streams.upsert_current(spark, src, "*.parquet", home)
     assert_same_rows(out, odd_dir, streams.STUDENT_CURRENT_UPSERT_SQL)
