@@ -107,3 +107,24 @@ def test_staff_roster_keeps_first_copy_and_fails_without_filter_columns(spark):
     assert len(out) == 3
     with pytest.raises(KeyError):
         extracts.build_staff_roster(exports.drop("personnel_type"))
+
+
+def test_staff_roster_from_school_csv_files(spark, scratch_dir):
+    # Made-up staff exports of two schools; the second orders its columns differently.
+    first = os.path.join(scratch_dir, "user_roster_2104.csv")
+    second = os.path.join(scratch_dir, "user_roster_5901.csv")
+    with open(first, "w", encoding="utf-8") as fh:
+        fh.write("user_id,email_address,last_name,first_name,middle_name,gender,education,profile,personnel_type\n")
+        fh.write('0012,jo@school.org,"Doe, Jr.",Jo,,F,BA,Teacher,Instructional\n')
+        fh.write('77,NA,Núñez,"Ana ""A""",M,F,MA,Teacher,Instructional\n')
+    with open(second, "w", encoding="utf-8") as fh:
+        fh.write("profile,personnel_type,user_id,email_address,last_name,first_name,middle_name,gender,education\n")
+        fh.write("Teacher,Instructional,0012,JO@SCHOOL.ORG,Doe,Jo,,F,BA\n")
+        fh.write('Admin,Administrative,88,x@y.org,Lee,"line\nbreak",,M,PhD\n')
+    exports = extracts.export_files(spark, [first, second])
+    roster = extracts.build_staff_roster(exports, position=["_export_ordinal", "_position"])
+    out = {r["user_id"]: r for r in roster.collect()}
+    assert set(out) == {"0012", "77", "88"}
+    assert out["0012"]["email_address"] == "jo@school.org" and out["0012"]["staff_last"] == "Doe, Jr."
+    assert out["77"]["email_address"] is None and out["77"]["staff_first"] == 'Ana "A"'
+    assert out["88"]["staff_first"] == "line\nbreak" and out["88"]["teacher_name"] == "Lee, line\nbreak"

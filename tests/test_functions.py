@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from schoolpulse import functions as fx
@@ -19,7 +21,7 @@ def _one(spark, expr, schema, row):
 )
 def test_tiered_goals(spark, grade, pct, fw, fs):
     schema = "g int, p int, r int, fw decimal(6,2), fs decimal(6,2)"
-    row = (grade, pct, 200, 5, 10)
+    row = (grade, pct, 200, Decimal(5), Decimal(10))
     assert _one(spark, fx.tiered_goal("g", "p", "r", "fw"), schema, row) == fw
     assert _one(spark, fx.tiered_goal("g", "p", "r", "fs"), schema, row) == fs
     assert _one(spark, fx.typical_goal("r", "fw"), schema, row) == 205.0
@@ -29,8 +31,8 @@ def test_tiered_goals(spark, grade, pct, fw, fs):
 def test_half_rounds_away_from_zero(spark):
     # 200 + 1.5 * 1.25 = 201.875 -> 202; 200 + 2.5 * 1.5 = 203.75 -> 204; 200 + 1 * 1.5 = 201.5 -> 202
     schema = "g int, p int, r int, x decimal(6,2)"
-    assert _one(spark, fx.tiered_goal("g", "p", "r", "x"), schema, (4, 60, 200, 1.5)) == 202
-    assert _one(spark, fx.tiered_goal("g", "p", "r", "x"), schema, (1, 10, 200, 1)) == 202
+    assert _one(spark, fx.tiered_goal("g", "p", "r", "x"), schema, (4, 60, 200, Decimal("1.5"))) == 202
+    assert _one(spark, fx.tiered_goal("g", "p", "r", "x"), schema, (1, 10, 200, Decimal(1))) == 202
 
 
 @pytest.mark.parametrize("gid,label", [(1, "K"), (4, "3rd"), (9, "8th"), (10, None), (0, None), (None, None)])
