@@ -1,11 +1,13 @@
 """Date-interval operators: merging stays into spells and finding overlapping pairs.
 
-Both sort each key's intervals by start and carry the largest end seen so
-far (an open end counts as the far future). An interval that starts after
-that running end (plus an allowed gap) opens a new group. Pairs are then
-formed only inside a group of mutually chained intervals, never across a
-key's whole history, so a key with a long run of separate stays costs no
-more than its overlaps.
+A key's intervals chain when one starts no later than the largest end seen
+before it (plus an allowed gap); an open end counts as the far future. Rows
+that share a key and a start date behave alike, since only the first of them
+can start a new chain, so the ordered scan runs over one row per (key, start
+date): a partial aggregate shrinks every task's rows to those before the
+shuffle, and the scan's length is bounded by the calendar, not by the rows. A
+key holding a very large share of the stays therefore never lands whole in
+one task, and the spell labels join back to the rows on (key, start date).
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolpulse.operators.frames import q
@@ -21,10 +23,6 @@ from schoolpulse.operators.frames import q
 FAR_FUTURE = dt.date(9999, 12, 31)
 
 
-def _ordered(key: str, order: Sequence[str]) -> Window:
-    return Window.partitionBy(q(key)).orderBy(*[q(c).asc_nulls_last() for c in order])
-
-
 def connected_spells(
     df: DataFrame,
     key: str,
@@ -32,48 +30,51 @@ def connected_spells(
     end: str,
     gap_days: int = 0,
     spell_col: str = "_spell",
-    order: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Number each key's intervals by the spell they fall in.
+    """Add ``spell_col``: the start date of the spell each interval belongs to.
 
     Two intervals of a key are chained when they overlap or, with
     ``gap_days=1``, when one starts the day after the other ends; a spell is a
-    maximal chain. A null end means the interval is still open.
+    maximal chain. Rows with a null key or start get a null spell.
     """
-    order = list(order) if order else [start, end] + [c for c in df.columns if c not in (key, start, end)]
-    w = _ordered(key, order)
-    running_end = F.max(F.coalesce(q(end), F.lit(FAR_FUTURE))).over(
-        w.rowsBetween(Window.unboundedPreceding, -1)
+    starts = df.groupBy(q(key).alias("_k"), q(start).alias("_s")).agg(
+        F.max(F.coalesce(q(end), F.lit(FAR_FUTURE))).alias("_e")
     )
-    opens = F.when(
-        running_end.isNull() | (q(start) > F.date_add(running_end, gap_days)), F.lit(1)
-    ).otherwise(F.lit(0))
-    marked = df.withColumn("_opens", opens)
-    return marked.withColumn(
-        spell_col, F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).drop("_opens")
+    scan = Window.partitionBy("_k").orderBy("_s")
+    prev_end = F.max("_e").over(scan.rowsBetween(Window.unboundedPreceding, -1))
+    opens = prev_end.isNull() | (F.col("_s") > F.date_add(prev_end, gap_days))
+    labelled = starts.withColumn("_open", F.when(opens, F.col("_s"))).withColumn(
+        "_label", F.last("_open", ignorenulls=True).over(scan.rowsBetween(Window.unboundedPreceding, 0))
+    ).select("_k", "_s", "_label")
+    joined = df.join(labelled, (q(key) == F.col("_k")) & (q(start) == F.col("_s")), "left")
+    return joined.withColumn(spell_col, F.col("_label")).drop("_k", "_s", "_label")
+
+
+def _sort_struct(prefix: str, order: Sequence[str]) -> Column:
+    """Struct of the ``order`` columns of struct ``prefix`` that sorts with nulls last."""
+    parts = []
+    for i, c in enumerate(order):
+        col = F.col(f"{prefix}.{c}")
+        parts += [col.isNull().alias(f"n{i}"), col.alias(f"v{i}")]
+    return F.struct(*parts)
 
 
 def overlapping_pairs(df: DataFrame, key: str, start: str, end: str, order: Sequence[str]) -> DataFrame:
     """Each pair of one key's intervals that overlap, once, as structs ``a`` and ``b``.
 
     ``a`` is the interval that sorts first under ``order`` (nulls last). Rows
-    must be distinct. The self-join is on (key, overlap group), and a pair is
-    kept when the later interval starts on or before the earlier one's end.
+    must be distinct. Candidates are paired only inside an overlap group (a
+    maximal chain of overlapping intervals), and a pair is kept when the later
+    interval starts on or before the earlier one's end.
     """
     cols = df.columns
     full_order = list(order) + [c for c in cols if c not in order and c != key]
-    w = _ordered(key, full_order)
-    grouped = connected_spells(df, key, start, end, gap_days=0, spell_col="_grp", order=full_order).withColumn(
-        "_rn", F.row_number().over(w)
+    grouped = connected_spells(df, key, start, end, gap_days=0, spell_col="_grp")
+    a = grouped.select(q(key).alias("_key"), "_grp", F.struct(*[q(c) for c in cols]).alias("a"))
+    b = grouped.select(q(key).alias("_key_b"), F.col("_grp").alias("_grp_b"), F.struct(*[q(c) for c in cols]).alias("b"))
+    joined = a.join(b, (F.col("_key") == F.col("_key_b")) & (F.col("_grp") == F.col("_grp_b")), "inner")
+    kept = joined.where(
+        (_sort_struct("a", full_order) < _sort_struct("b", full_order))
+        & (F.col(f"b.{start}") <= F.coalesce(F.col(f"a.{end}"), F.lit(FAR_FUTURE)))
     )
-    a = grouped.select(q(key).alias("_key"), "_grp", F.col("_rn").alias("_rn_a"),
-                       F.struct(*[q(c) for c in cols]).alias("a"))
-    b = grouped.select(q(key).alias("_key_b"), F.col("_grp").alias("_grp_b"), F.col("_rn").alias("_rn_b"),
-                       F.struct(*[q(c) for c in cols]).alias("b"))
-    joined = a.join(
-        b,
-        (F.col("_key") == F.col("_key_b")) & (F.col("_grp") == F.col("_grp_b")) & (F.col("_rn_a") < F.col("_rn_b")),
-        "inner",
-    ).where(F.col(f"b.{start}") <= F.coalesce(F.col(f"a.{end}"), F.lit(FAR_FUTURE)))
-    return joined.select(F.col("_key").alias(key), "a", "b")
+    return kept.select(F.col("_key").alias(key), "a", "b")

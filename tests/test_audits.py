@@ -56,11 +56,35 @@ def test_spells_merge_touching_and_open_stays(spark):
     ]
     out = connected_spells(_stays(spark, rows), "student_id", "start_date", "end_date", gap_days=1)
     spells = {(r["student_id"], r["start_date"]): r["_spell"] for r in out.collect()}
-    assert spells[(1, D(2021, 8, 1))] == spells[(1, D(2021, 10, 1))] != spells[(1, D(2022, 1, 10))]
-    assert spells[(1, D(2022, 1, 10))] == spells[(1, D(2022, 3, 1))]
+    assert spells[(1, D(2021, 8, 1))] == spells[(1, D(2021, 10, 1))] == D(2021, 8, 1)
+    assert spells[(1, D(2022, 1, 10))] == spells[(1, D(2022, 3, 1))] == D(2022, 1, 10)
     assert spells[(2, D(2021, 8, 1))] != spells[(2, D(2021, 9, 2))]
 
 
+def test_spells_of_a_hot_key_match_brute_force(spark):
+    import random
+
+    rng = random.Random(3)
+    # One key holds most rows, many sharing a start date; the others are small.
+    rows = []
+    for i in range(3000):
+        k = 1 if i % 10 else 2 + i % 7
+        s = D(2015, 1, 1) + dt.timedelta(days=rng.randint(0, 2500))
+        e = None if rng.random() < 0.002 else s + dt.timedelta(days=rng.randint(0, 20))
+        rows.append((k, 1, s, e))
+    out = connected_spells(_stays(spark, rows), "student_id", "start_date", "end_date", gap_days=1).collect()
+    got = {(r["student_id"], r["start_date"], r["end_date"]): r["_spell"] for r in out}
+    far = D(9999, 12, 31)
+    for k in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == k), key=lambda r: r[2])
+        run_end, label = None, None
+        for _, _, s, e in mine:
+            if run_end is None or (run_end < far and s > run_end + dt.timedelta(days=1)):
+                label = s
+            run_end = max(run_end or D(1, 1, 1), e or far)
+            assert got[(k, s, e)] == label
+
+
 def test_overlapping_pairs_match_brute_force(spark):
     import itertools
     import random
