@@ -452,7 +452,7 @@ def goal_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.build_goal_risk_classifier(_t(spark, data_dir))
 
 
-# --- reference SQL of jobs that combine several plans ----------------------------------------
+# --- expected-result SQL of jobs that combine several plans ----------------------------------------
 
 REPORT_VIEWS_REFRESH_SQL = f"""
 SELECT 'growth_dashboard' AS view_name, CAST(16 AS INTEGER) AS column_count, count(*) AS row_count

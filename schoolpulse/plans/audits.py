@@ -270,7 +270,7 @@ def build_summer_slide(t: SchoolTables, prior_spring: str = PRIOR_SPRING, fall:
     )
 
 
-# --- reference SQL (DuckDB dialect) over the raw tables, used to test the plans above -------
+# --- expected-result SQL (DuckDB dialect) over the raw tables, used to test the plans above -------
 
 _VALID_STAYS_SQL = "SELECT DISTINCT * FROM site_affiliations WHERE end_date IS NULL OR end_date >= start_date"
 

@@ -217,7 +217,7 @@ def build_report_export_reconciliation(t: SchoolTables) -> DataFrame:
     return both.where(F.col("in_report") != F.col("in_export"))
 
 
-# --- reference SQL (DuckDB dialect) over the raw tables, used to test the plans above -------
+# --- expected-result SQL (DuckDB dialect) over the raw tables, used to test the plans above -------
 
 _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 

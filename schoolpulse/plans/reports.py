@@ -187,7 +187,7 @@ def build_flag_value_anomalies(t: SchoolTables) -> DataFrame:
     return odd.groupBy("flag", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# --- reference SQL (DuckDB dialect) over the raw tables, used to test the plans above -------
+# --- expected-result SQL (DuckDB dialect) over the raw tables, used to test the plans above -------
 
 _GRADE_NUMERIC_SQL = """CASE
   WHEN grade IS NULL THEN NULL

@@ -138,7 +138,7 @@ def upsert_current(
     return read_committed_parquet(spark, table, schema).select(*STUDENT_EXTRACT_COLUMNS)
 
 
-# --- reference SQL (DuckDB dialect) of the final tables, used to test the jobs above --------
+# --- expected-result SQL (DuckDB dialect) of the final tables, used to test the jobs above --------
 
 ASSESSMENT_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM assessments"
 

@@ -1,4 +1,4 @@
-"""Stay, homeroom and attempt audits against reference SQL, plus small built cases."""
+"""Stay, homeroom and attempt audits against expected-result SQL, plus small built cases."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from schoolpulse.operators.intervals import connected_spells, overlapping_pairs
 from schoolpulse.plans import audits
 from schoolpulse.sources.tables import SchoolTables
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = [
     ("enrollment_spells", audits.build_enrollment_spells, audits.ENROLLMENT_SPELLS_SQL),
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, name, build, sql):
+def test_matches_expected_sql(spark, request, folder, name, build, sql):
     path = request.getfixturevalue(folder)
     assert_same_rows(build(SchoolTables(spark, path)), path, sql)
 

@@ -1,4 +1,4 @@
-"""Export extracts and export audits against reference SQL, and CSV round trips."""
+"""Export extracts and export audits against expected-result SQL, and CSV round trips."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from schoolpulse.plans import extracts
 from schoolpulse.sources.publish import committed_versions, read_snapshot, snapshot_publish
 from schoolpulse.sources.tables import SchoolTables
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = [
     ("student_extract", lambda t: extracts.build_student_extract(t.student_export), extracts.STUDENT_EXTRACT_SQL),
@@ -40,7 +40,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, name, build, sql):
+def test_matches_expected_sql(spark, request, folder, name, build, sql):
     path = request.getfixturevalue(folder)
     assert_same_rows(build(SchoolTables(spark, path)), path, sql)
 

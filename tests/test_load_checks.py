@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from schoolpulse.plans import load_checks
 from schoolpulse.sources.tables import SchoolTables
-from tests.oracle import duckdb_rows
+from tests.sql_check import duckdb_rows
 
 
 def test_quantiles_within_rank_error(spark, sf001):

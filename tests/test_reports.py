@@ -1,4 +1,4 @@
-"""Report views and enrollment-report summaries against reference SQL."""
+"""Report views and enrollment-report summaries against expected-result SQL."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 
 from schoolpulse.plans import reports
 from schoolpulse.sources.tables import SchoolTables
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = [
     ("student_demographics", lambda t: reports.build_student_demographics(t.student_report), reports.STUDENT_DEMOGRAPHICS_SQL),
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, name, build, sql):
+def test_matches_expected_sql(spark, request, folder, name, build, sql):
     path = request.getfixturevalue(folder)
     assert_same_rows(build(SchoolTables(spark, path)), path, sql)
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from schoolpulse.streaming import jobs as streams
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 
 def _split(spark, table_path, folder, parts):
