@@ -143,6 +143,11 @@ def ineligible_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.build_ineligible_attempts(_t(spark, data_dir))
 
 
+def achievement_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students per national-percentile quartile by school, grade, subject and season."""
+    return growth.build_achievement_quartiles(_t(spark, data_dir))
+
+
 # --- enrollment report views ----------------------------------------------------------------
 
 
@@ -210,6 +215,11 @@ def withdrawal_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.build_withdrawal_fanout(_t(spark, data_dir))
 
 
+def withdrawals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdrawals and students per month of withdrawal and exit code."""
+    return reports.build_withdrawals_by_month(_t(spark, data_dir))
+
+
 def ethnicity_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students by school and primary ethnicity."""
     return reports.build_ethnicity_by_school(_t(spark, data_dir))

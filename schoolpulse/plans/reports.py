@@ -187,6 +187,17 @@ def build_flag_value_anomalies(t: SchoolTables) -> DataFrame:
     return odd.groupBy("flag", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def build_withdrawals_by_month(t: SchoolTables) -> DataFrame:
+    """Withdrawals and withdrawn students per month of withdrawal and exit code.
+
+    Shows when in the year students leave and why; rows without a date form
+    their own month (null), as do rows without a category.
+    """
+    return t.withdrawals.groupBy(
+        F.date_format("wd_date", "yyyy-MM").alias("wd_month"), code_prefix("wd_category", 2).alias("exit_code")
+    ).agg(F.count(F.lit(1)).alias("withdrawals"), F.countDistinct("student_id").alias("students"))
+
+
 # --- expected-result SQL (DuckDB dialect) over the raw tables, used to test the plans above -------
 
 _GRADE_NUMERIC_SQL = """CASE
@@ -290,3 +301,9 @@ SELECT flag, value, count(*) AS rows FROM s
 WHERE value IS NULL OR value NOT IN ('Yes', 'No')
 GROUP BY flag, value
 """
+
+WITHDRAWALS_BY_MONTH_SQL = """
+SELECT strftime(wd_date, '%Y-%m') AS wd_month, left(wd_category, 2) AS exit_code,
+  count(*) AS withdrawals, count(DISTINCT student_id) AS students
+FROM withdrawals GROUP BY ALL
+"""

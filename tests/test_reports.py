@@ -23,6 +23,7 @@ CASES = [
     ("ethnicity_by_school", reports.build_ethnicity_by_school, reports.ETHNICITY_BY_SCHOOL_SQL),
     ("language_fluency_by_school", reports.build_language_fluency_by_school, reports.LANGUAGE_FLUENCY_BY_SCHOOL_SQL),
     ("flag_value_anomalies", reports.build_flag_value_anomalies, reports.FLAG_VALUE_ANOMALIES_SQL),
+    ("withdrawals_by_month", reports.build_withdrawals_by_month, reports.WITHDRAWALS_BY_MONTH_SQL),
 ]
 
 
