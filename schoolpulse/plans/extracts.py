@@ -80,7 +80,7 @@ def build_student_extract(exports: DataFrame) -> DataFrame:
 def build_student_extract_latest(exports: DataFrame, position: Sequence[str] = EXPORT_POSITION) -> DataFrame:
     """The extract with school ID reduced to digits and the last-exported row per student."""
     lines = student_lines(exports).withColumn("school_id", digits_only("school_id"))
-    cols = [c for c in STUDENT_EXTRACT_COLUMNS]
+    cols = list(STUDENT_EXTRACT_COLUMNS)
     latest = dedup_keep_last(lines.select(*cols, *position), ["student_id"], list(position))
     return latest.select(*cols)
 

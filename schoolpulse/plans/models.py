@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolpulse.config import DEFAULT_YEAR, SchoolYearConfig
-from schoolpulse.plans.growth import _season_growth_with_grade, best_dashboard
+from schoolpulse.plans.growth import season_growth_with_fall_attempt, best_dashboard
 from schoolpulse.sources.tables import SchoolTables
 
 FORECAST_NUMERIC = ("fall_rit", "fall_percentile", "fall_grade_level_id", "fall_fw_growth", "fall_fs_growth")
@@ -29,7 +29,7 @@ FORECAST_NUMERIC = ("fall_rit", "fall_percentile", "fall_grade_level_id", "fall_
 
 def forecast_features(t: SchoolTables, cfg: SchoolYearConfig = DEFAULT_YEAR) -> DataFrame:
     """One row per student and subject with a fall score: features and the spring score."""
-    pairs = _season_growth_with_grade(t, cfg).where(F.col("fall_rit").isNotNull())
+    pairs = season_growth_with_fall_attempt(t, cfg).where(F.col("fall_rit").isNotNull())
     return pairs.select(
         "student_id", "subject", "spring_rit",
         *[F.col(c).cast("double").alias(c) for c in FORECAST_NUMERIC],
