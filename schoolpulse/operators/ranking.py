@@ -46,6 +46,31 @@ def best_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str
     )
 
 
+def best_per_group_and_class(
+    df: DataFrame,
+    keys: Sequence[str],
+    class_col: str,
+    classes: dict[str, object],
+    order: Sequence[tuple[str, str]],
+) -> DataFrame:
+    """Per key, the best whole row of each class as a struct column named after the class.
+
+    ``classes`` maps an output name to a value of ``class_col`` (such as a
+    season). One aggregate serves all classes: each ``min_by`` only sees the
+    rows of its class (others have a null ordering, which ``min_by`` skips),
+    so "best per (key, class)" and the pivot to one row per key take a single
+    shuffle. A class without rows gives null.
+    """
+    cols = df.columns
+    named = {o for o, _ in order}
+    rest = [(c, "asc") for c in cols if c not in named and c not in keys]
+    payload = F.struct(*[q(c) for c in cols])
+    ordering = sort_key(list(order) + rest)
+    return df.groupBy(*[q(k) for k in keys]).agg(
+        *[F.min_by(payload, F.when(q(class_col) == F.lit(v), ordering)).alias(name) for name, v in classes.items()]
+    )
+
+
 def rank_by_count(
     df: DataFrame,
     partition: Sequence[str],
