@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files schoolpulse.zip -m schoolpulse JOB DATA_DIR OUTPUT [--format parquet|csv]
+    spark-submit --py-files schoolpulse.zip schoolpulse/__main__.py JOB DATA_DIR OUTPUT [--format parquet|csv]
     python -m schoolpulse growth_dashboard /data/district /warehouse/growth_dashboard
 
 The job reads the district tables in DATA_DIR and its result is published under
