@@ -110,3 +110,21 @@ def test_overlapping_pairs_match_brute_force(spark):
     got = {(r["student_id"], r["a"]["site_id"], r["a"]["start_date"], r["a"]["end_date"],
             r["b"]["site_id"], r["b"]["start_date"], r["b"]["end_date"]) for r in got}
     assert got == expected and len(expected) > 10
+
+
+def test_overlapping_pairs_on_a_long_chain_of_one_key(spark):
+    # One key with 2000 stays, each overlapping only the next one, plus a few same-day starts.
+    base = D(2000, 1, 1)
+    rows = [(1, i % 3, base + dt.timedelta(days=10 * i), base + dt.timedelta(days=10 * i + 12)) for i in range(2000)]
+    rows += [(1, 9, base + dt.timedelta(days=10 * 5), base + dt.timedelta(days=10 * 5 + 1))]
+    got = overlapping_pairs(_stays(spark, rows), "student_id", "start_date", "end_date",
+                            order=["start_date", "end_date", "site_id"]).collect()
+    got = {(r["a"]["site_id"], r["a"]["start_date"], r["b"]["site_id"], r["b"]["start_date"]) for r in got}
+    srt = sorted(rows, key=lambda r: (r[2], r[3], r[1]))
+    expected = set()
+    for i, a in enumerate(srt):
+        for b in srt[i + 1:]:
+            if b[2] > a[3]:
+                break
+            expected.add((a[1], a[2], b[1], b[2]))
+    assert got == expected and len(expected) < 2100
