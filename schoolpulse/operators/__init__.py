@@ -1,0 +1 @@
+"""Reusable DataFrame operators: shaping, skew-safe ranking, intervals, sketches, components."""

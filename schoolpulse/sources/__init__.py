@@ -1,0 +1 @@
+"""Table access, CSV reading and writing, snapshot publishing and views."""
