@@ -91,3 +91,16 @@ def test_enrollments_attach_every_withdrawal(spark):
     assert sorted(r["ExitCode"] or "" for r in out if r["SystemStudentID"] == "1") == ["W2", "W2", "W3", "W3"]
     two = [r for r in out if r["SystemStudentID"] == "2"]
     assert len(two) == 1 and two[0]["ExitCode"] is None and two[0]["EntryCode"] == "[E01]"
+
+
+def test_view_refresh_is_repeatable(spark, sf001):
+    from schoolpulse import jobs
+
+    first = sorted(map(tuple, jobs.report_views_refresh(spark, sf001).collect()))
+    second = sorted(map(tuple, jobs.report_views_refresh(spark, sf001).collect()))
+    assert first == second
+    assert [r[0] for r in first] == ["growth_dashboard", "student_demographics", "student_enrollments"]
+    assert [r[1] for r in first] == [16, 29, 13]
+    views = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    assert {"growth_dashboard", "student_demographics", "student_enrollments"} <= views
+    assert spark.table("student_demographics").count() == first[1][2]
