@@ -45,6 +45,7 @@ REPORT_SCHEMA = (
 
 
 def _report(spark, rows):
+    # Made-up report rows for the test: every student is "Jo Doe" at site 2104.
     full = []
     for sid, grade, flags, ell in rows:
         full.append((sid, "Doe", "Jo", "2104", dt.date(2021, 8, 10), None, "[E01] Returning", grade, "2022", "F",
