@@ -80,3 +80,15 @@ def test_best_attempt_is_unique_per_student_season_subject(spark, odd_dir):
     best = growth.season_best(SchoolTables(spark, odd_dir))
     dup = best.groupBy("student_id", "term_name", "subject").count().where("count > 1").count()
     assert dup == 0
+
+
+def test_filters_and_columns_reach_the_scan(spark, sf001):
+    df = jobs.eligible_attempts(spark, sf001)
+    mode = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    blocks = [b for b in text.split("\n\n") if "Scan parquet" in b and "assessments.parquet" in b]
+    assert blocks, text
+    for block in blocks:
+        lines = {ln.split(":", 1)[0]: ln.split(":", 1)[1] for ln in block.splitlines() if ":" in ln}
+        assert "term_name" in lines["PushedFilters"] and "discipline" in lines["PushedFilters"]
+        assert "test_date" not in lines["ReadSchema"] and "rit_score" in lines["ReadSchema"]
