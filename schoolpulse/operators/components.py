@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolpulse.sources.publish import work_root
+from schoolpulse.sources.publish import context_checkpoint_dir, work_root
 
 
 def cut_lineage(df: DataFrame, tag: str = "lineage") -> DataFrame:
@@ -28,7 +28,7 @@ def cut_lineage(df: DataFrame, tag: str = "lineage") -> DataFrame:
     executors, unlike a checkpoint kept on executors' local disks.
     """
     spark: SparkSession = df.sparkSession
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if context_checkpoint_dir(spark):
         return df.checkpoint(eager=True)
     path = f"{work_root(spark)}/_{tag}/{uuid.uuid4().hex}"
     df.write.parquet(path)

@@ -33,13 +33,21 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
+        root = context_checkpoint_dir(spark)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
+def context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The SparkContext's checkpoint folder, where a JVM context is reachable."""
+    try:
+        found = spark.sparkContext._jsc.sc().getCheckpointDir()
+    except Exception:
+        return None
+    return found.get() if found.isDefined() else None
+
+
 def _fs_and_path(spark: SparkSession, location: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
