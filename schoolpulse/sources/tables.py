@@ -28,13 +28,23 @@ def parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class SchoolTables:
-    """The nine district tables of one folder, each read once per instance."""
+    """The nine district tables of one folder (or catalog database), each read once per instance."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None, database: str | None = None):
+        if (folder is None) == (database is None):
+            raise ValueError("give exactly one of folder and database")
         self.spark = spark
         self.folder = folder
+        self.database = database
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> SchoolTables:
+        """Tables ``<database>.<name>`` of the catalog; an empty database name reads bare names (temporary views)."""
+        return cls(spark, database=database)
 
     def _read(self, name: str) -> DataFrame:
+        if self.database is not None:
+            return table_scan(self.spark, f"{self.database}.{name}" if self.database else name)
         return parquet_table(self.spark, self.folder, name)
 
     @cached_property

@@ -128,3 +128,13 @@ def test_staff_roster_from_school_csv_files(spark, scratch_dir):
     assert out["0012"]["email_address"] == "jo@school.org" and out["0012"]["staff_last"] == "Doe, Jr."
     assert out["77"]["email_address"] is None and out["77"]["staff_first"] == 'Ana "A"'
     assert out["88"]["staff_first"] == "line\nbreak" and out["88"]["teacher_name"] == "Lee, line\nbreak"
+
+
+def test_tables_from_the_catalog(spark, sf0001):
+    from schoolpulse.plans.growth import build_active_roster
+
+    for name in ("students", "site_affiliations", "term_affiliations", "homeroom_roster"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).createOrReplaceTempView(name)
+    from_views = build_active_roster(SchoolTables.from_catalog(spark, ""))
+    from_files = build_active_roster(SchoolTables(spark, sf0001))
+    assert sorted(map(tuple, from_views.collect()), key=repr) == sorted(map(tuple, from_files.collect()), key=repr)
