@@ -138,3 +138,13 @@ def test_tables_from_the_catalog(spark, sf0001):
     from_views = build_active_roster(SchoolTables.from_catalog(spark, ""))
     from_files = build_active_roster(SchoolTables(spark, sf0001))
     assert sorted(map(tuple, from_views.collect()), key=repr) == sorted(map(tuple, from_files.collect()), key=repr)
+
+
+def test_view_definition_replaces_earlier_definitions(spark):
+    from schoolpulse.sources.publish import view_definition
+
+    view_definition(spark, "sp_probe_view", "SELECT 1 AS x")
+    view_definition(spark, "sp_probe_view", spark.createDataFrame([(2,), (3,)], "x int"))
+    assert sorted(r["x"] for r in spark.table("sp_probe_view").collect()) == [2, 3]
+    view_definition(spark, "sp_probe_view", "SELECT 4 AS x")
+    assert [r["x"] for r in spark.table("sp_probe_view").collect()] == [4]
