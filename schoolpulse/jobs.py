@@ -73,6 +73,11 @@ def growth_dashboard_best_attempt(spark: SparkSession, data_dir: str) -> DataFra
     return growth.best_dashboard(_t(spark, data_dir))
 
 
+def growth_dashboard_full_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard with scores from full-year stays too, so single-stay students show scores."""
+    return growth.full_year_dashboard(_t(spark, data_dir))
+
+
 def season_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best fall, winter and spring scores per student and subject, with changes from fall."""
     return growth.build_season_growth(_t(spark, data_dir))
