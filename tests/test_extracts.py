@@ -148,3 +148,34 @@ def test_view_definition_replaces_earlier_definitions(spark):
     assert sorted(r["x"] for r in spark.table("sp_probe_view").collect()) == [2, 3]
     view_definition(spark, "sp_probe_view", "SELECT 4 AS x")
     assert [r["x"] for r in spark.table("sp_probe_view").collect()] == [4]
+
+
+def test_student_extract_from_school_csv_files(spark, scratch_dir):
+    # Made-up exports of two schools; the second has no primary_ese column and other column order.
+    header = ("student_id,last_name,first_name,counselor,enrollment_start_date,drop_date,enrollment_code,drop_code,"
+              "grade,gender,birthdate,ethnicity_hispanic_or_latino,race_american_indian_or_alaska_native,race_asian,"
+              "race_black_or_african_american,race_native_hawaiian_or_other_pacific_islander,race_white,"
+              "most_frequently_spoken_language_student,english_language_learner,school_year,"
+              "florida_education_identifier")
+    one = os.path.join(scratch_dir, "student_export_2104.csv")
+    two = os.path.join(scratch_dir, "student_export_5901.csv")
+    with open(one, "w", encoding="utf-8") as fh:
+        fh.write(header + ",primary_ese\n")
+        fh.write('101,"O\'Neil, Jr.",Ana,2104 Magnolia Park,08/11/2021,NA,[E01],,KG,F,,Yes,No,No,No,No,No,English,'
+                 '[ZZ] Not Applicable,2021-2022,FL1,[Z] Not Applicable\n')
+    cols = header.split(",")
+    with open(two, "w", encoding="utf-8") as fh:
+        fh.write(",".join(reversed(cols)) + "\n")
+        values = dict(zip(cols, ["102", "Núñez", "Bo", "Sch #5901", "2021-08-12", "", "[E02]", "", "09", "M", "",
+                                 "No", "No", "No", "No", "No", "Yes", "Spanish", "[LY] LEP in LEP classes",
+                                 "SY 2021-2022", "FL2"]))
+        fh.write(",".join(values[c] for c in reversed(cols)) + "\n")
+    extract = extracts.build_student_extract(extracts.export_files(spark, [one, two]))
+    from schoolpulse.config import STUDENT_EXTRACT_COLUMNS
+
+    assert extract.columns == list(STUDENT_EXTRACT_COLUMNS)
+    out = {r["student_id"]: r for r in extract.collect()}
+    assert out["101"]["last"] == "O'Neil, Jr." and out["101"]["school_year"] == "2022"
+    assert out["101"]["enrollment_drop_date"] is None and out["101"]["primary_ese"] == "[Z] Not Applicable"
+    assert out["102"]["primary_ese"] is None and out["102"]["school_year"] == "SY 2021-2022"
+    assert out["102"]["First"] == "Bo" and out["102"]["school_id"] == "Sch #5901"
