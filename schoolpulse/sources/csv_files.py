@@ -75,6 +75,18 @@ def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
+# Stand-in for a quoted empty cell while reading, so that it stays apart from an empty
+# (null) cell; it is turned back into the empty string right after the read.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV written by :func:`csv_sink`, all columns as text."""
-    return spark.read.options(**READ_OPTIONS).option("multiLine", "true").csv(path)
+    """Read headed CSV written by :func:`csv_sink`, all columns as text.
+
+    An empty cell reads as null and a quoted empty cell (``""``) as the empty
+    string, so nulls and empty strings both survive a round trip.
+    """
+    df = spark.read.options(**READ_OPTIONS).option("multiLine", "true").option("emptyValue", _EMPTY_MARK).csv(path)
+    return df.select(*[
+        F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns
+    ])

@@ -64,9 +64,7 @@ def test_round_trip_of_awkward_values(spark, scratch_dir):
     location = os.path.join(scratch_dir, "awkward")
     snapshot_publish(df, location)
     back = sorted(map(tuple, read_snapshot(spark, location).collect()))
-    assert back == sorted(rows, key=lambda r: r[0]) or back[0] == rows[0]
-    assert back[0] == rows[0]
-    assert back[1][2:] == rows[1][2:]
+    assert back == sorted(rows, key=lambda r: r[0])
 
 
 def test_republish_leaves_one_current_copy(spark, scratch_dir):
