@@ -5,9 +5,9 @@ address, a local student ID). Components are found by min-label propagation
 on the bipartite record-key graph: every key takes the smallest label of its
 records, every record the smallest label of its keys, and labels then jump to
 their own label's label (pointer jumping), which shortens long chains. Each
-round is a few joins and aggregates; rounds continue until no label changes,
-with the lineage cut after every round so long runs stay cheap to plan and
-recover.
+round is a few joins and aggregates. Labels only ever fall, so the rounds end by
+themselves, when no label changes. The lineage is cut after every round so long
+runs stay cheap to plan and recover.
 """
 
 from __future__ import annotations
@@ -17,50 +17,39 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolpulse.sources.publish import context_checkpoint_dir, work_root
+from schoolpulse.sources.publish import work_root
 
 
 def cut_lineage(df: DataFrame, tag: str = "lineage") -> DataFrame:
-    """Materialize ``df`` in shared storage and return a frame that reads it back.
+    """Write ``df`` to a new table in shared storage and return a frame that reads it back.
 
-    Uses the cluster's checkpoint folder when one is configured; otherwise
-    writes a Parquet table under :func:`work_root`. Both survive the loss of
-    executors, unlike a checkpoint kept on executors' local disks.
+    The table survives the loss of executors, and ``df`` is computed once.
     """
     spark: SparkSession = df.sparkSession
-    if context_checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
     path = f"{work_root(spark)}/_{tag}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each record with the smallest record ID of its component.
 
     ``edges`` has columns ``node`` (record ID, comparable) and ``key`` (a link
     value; null keys link nothing). Returns ``node, component`` for every node
-    that appears in ``edges``. Raises if ``max_rounds`` pass without
-    convergence rather than returning a partial answer.
+    that appears in ``edges``.
     """
-    links = edges.select("node", "key").where(F.col("key").isNotNull()).distinct()
-    labels = cut_lineage(edges.select("node").distinct().withColumn("label", F.col("node")), "components")
-    links = cut_lineage(links, "components")
-    for _ in range(max_rounds):
+    edges = cut_lineage(edges.select("node", "key").distinct(), "components")
+    links = edges.where(F.col("key").isNotNull())
+    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
+    while True:
         key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         via_keys = links.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("nlabel"))
         step = labels.join(via_keys, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
-        )
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nlabel", "label")).alias("label"))
         parent = step.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = step.join(parent, step.label == parent.p_node, "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label")
-        )
-        jumped = cut_lineage(jumped, "components")
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        step = step.join(parent, step["label"] == parent["p_node"], "left").select(
+            "node", "old", F.least("label", F.coalesce("p_label", "label")).alias("label"))
+        step = cut_lineage(step, "components")
+        labels = step.select("node", "label")
+        if step.where(F.col("label") != F.col("old")).isEmpty():
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

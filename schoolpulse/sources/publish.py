@@ -15,6 +15,9 @@ on HDFS, object stores and local disk.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +29,24 @@ VERSION_PREFIX = "v-"
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for the jobs' own outputs and streaming state.
+    """Shared folder for the jobs' own outputs and streaming state: the session's ``spark.checkpoint.dir``.
 
-    It is the cluster's ``spark.checkpoint.dir``; where that is unset, the
-    SQL warehouse folder, which a cluster also keeps on shared storage.
+    Where that is unset, a session whose tasks all run on this machine gets a
+    new temporary folder; on a cluster, every machine would write to its own
+    disk, so the job stops.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = context_checkpoint_dir(spark)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_checkpoint_dir(spark)
+    if root:
+        return root.rstrip("/")
+    master = spark.conf.get("spark.master", "")
+    if re.fullmatch(r"local(\[.*\])?", master):
+        return _own_folder()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+
+
+@functools.cache
+def _own_folder() -> str:
+    return tempfile.mkdtemp(prefix="schoolpulse-")
 
 
 def context_checkpoint_dir(spark: SparkSession) -> str | None:
