@@ -7,10 +7,13 @@ as ``<name>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolpulse.llm import decontamination, license_scan, simhash_dedup, substring_dedup, url_filter
+from schoolpulse.llm import (
+    decontamination, license_scan, sentencepiece_codec, simhash_dedup, substring_dedup, url_filter)
 
 #: Host and path rules for pages.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -51,3 +54,18 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and group of near-duplicates of every document."""
     return simhash_dedup.near_duplicates(read(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def tokenizer_model() -> bytes:
+    """The tokenizer of the text jobs: ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names."""
+    return sentencepiece_codec.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens per document, and digests of the token ids and of the text decoded from them."""
+    model = tokenizer_model()
+    encoded = sentencepiece_codec.encode_documents(read(spark, data_dir, "documents"), model)
+    ids = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"))
+    return sentencepiece_codec.decode_documents(ids, model).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
