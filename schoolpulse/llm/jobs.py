@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolpulse.llm import (
-    decontamination, license_scan, sentencepiece_codec, simhash_dedup, substring_dedup, url_filter)
+    decontamination, language_id, license_scan, sentencepiece_codec, simhash_dedup, substring_dedup, toxicity,
+    url_filter)
 
 #: Host and path rules for pages.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -69,3 +70,30 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"))
     return sentencepiece_codec.decode_documents(ids, model).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from the classifiers' training: a third of all, by checksum."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
+def language_model(docs: DataFrame) -> language_id.LanguageModel:
+    """A language model trained on the documents that aren't held out."""
+    return language_id.train_language_model(docs.select("doc_id", "text", "lang").where(~held_out(F.col("doc_id"))))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document."""
+    docs = read(spark, data_dir, "documents")
+    found = language_id.predict_languages(docs.select("doc_id", "text"), language_model(docs))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str, min_score: float = 0.7) -> DataFrame:
+    """How likely each document is toxic, and whether it counts as such."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    model = toxicity.train_toxicity_model(docs.join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= min_score).cast("int").alias("predicted"))

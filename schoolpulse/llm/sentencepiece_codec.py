@@ -94,20 +94,21 @@ class Codec:
         if not self.map.units and SPACE not in text and rules.add_dummy_prefix and not rules.remove_extra_whitespaces:
             return " " + text, None
         source, out, origin, at = text.encode(), bytearray(), [], 0
-        trim = rules.remove_extra_whitespaces
+        trim, after_space = rules.remove_extra_whitespaces, True
         while at < len(source):
             length, new = self.map.longest(source, at) or (0, b"")
             if not length:
                 length = 1 + sum(source[at] >= first for first in (0xC0, 0xE0, 0xF0))
                 new = source[at : at + length]
-            new = new.replace(SPACE.encode(), b" ")
-            if trim and (not out or out.endswith(b" ")):
+            if trim and after_space:
                 new = new.lstrip(b" ")
+            after_space = new.endswith(b" ") if new else after_space
+            new = new.replace(SPACE.encode(), b" ")
             out += new
             origin += [at] * len(new)
             at += length
         end = len(source)
-        while trim and out.endswith(b" "):
+        if trim and after_space and out:
             out.pop()
             end = origin.pop()
         if rules.add_dummy_prefix and out:
