@@ -245,23 +245,23 @@ def flag_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacked, cleaned and renamed student export lines, published as a CSV snapshot."""
-    df = extracts.build_student_extract(_t(spark, data_dir).student_export)
-    snapshot_publish(df, f"{work_root(spark)}/student_extract")
-    return df
+    location = f"{work_root(spark)}/student_extract"
+    snapshot_publish(extracts.build_student_extract(_t(spark, data_dir).student_export), location)
+    return read_snapshot(spark, location)
 
 
 def student_extract_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract with digits-only school IDs and the last exported row per student."""
-    df = extracts.build_student_extract_latest(_t(spark, data_dir).student_export)
-    snapshot_publish(df, f"{work_root(spark)}/student_extract_latest")
-    return df
+    location = f"{work_root(spark)}/student_extract_latest"
+    snapshot_publish(extracts.build_student_extract_latest(_t(spark, data_dir).student_export), location)
+    return read_snapshot(spark, location)
 
 
 def staff_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per staff user ID with the teacher name, published as a CSV snapshot."""
-    df = extracts.build_staff_roster(_t(spark, data_dir).staff_export)
-    snapshot_publish(df, f"{work_root(spark)}/staff_roster")
-    return df
+    location = f"{work_root(spark)}/staff_roster"
+    snapshot_publish(extracts.build_staff_roster(_t(spark, data_dir).staff_export), location)
+    return read_snapshot(spark, location)
 
 
 def staff_roster_republish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,7 +416,7 @@ def approx_distinct_test_takers(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def frequent_test_local_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Local IDs holding an outsized share of all attempts, found in one approximate pass."""
+    """Local IDs holding an outsized share of all attempts."""
     return load_checks.build_frequent_test_local_ids(_t(spark, data_dir))
 
 
@@ -465,15 +465,3 @@ def spring_rit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def goal_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each student misses the fall-to-spring tiered goal."""
     return models.build_goal_risk_classifier(_t(spark, data_dir))
-
-
-# --- expected-result SQL of jobs that combine several plans ----------------------------------------
-
-REPORT_VIEWS_REFRESH_SQL = f"""
-SELECT 'growth_dashboard' AS view_name, CAST(16 AS INTEGER) AS column_count, count(*) AS row_count
-FROM ({growth.GROWTH_DASHBOARD_SQL}) g
-UNION ALL
-SELECT 'student_demographics', CAST(29 AS INTEGER), count(*) FROM student_report
-UNION ALL
-SELECT 'student_enrollments', CAST(13 AS INTEGER), count(*) FROM ({reports.STUDENT_ENROLLMENTS_SQL}) e
-"""

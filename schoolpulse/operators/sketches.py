@@ -2,18 +2,13 @@
 
 Quantiles come from per-value counts (scale scores have few distinct values)
 or Spark's Greenwald-Khanna summaries; distinct counts from HyperLogLog++.
-All merge inside each task before the shuffle. Frequent items use
-per-partition counts pruned to the heavy ones: with ``k`` candidates per
-partition, no count is short by more than a ``1/k`` share of all rows, so one
-pass finds every heavy hitter with a known error bound and ships at most ``k``
-rows per partition.
+All merge inside each task before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,34 +59,3 @@ def approx_quantiles(
 def approx_distinct(col: str | Column, rsd: float = 0.01) -> Column:
     """HyperLogLog++ distinct count with relative standard deviation ``rsd``."""
     return F.approx_count_distinct(q(col) if isinstance(col, str) else col, rsd)
-
-
-def _partition_candidates(key: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf[key].value_counts(dropna=True)
-            for item, n in vc.items():
-                counts[item] = counts.get(item, 0) + int(n)
-        floor = total / k
-        keep = [(item, n) for item, n in counts.items() if n > floor]
-        yield pd.DataFrame({"item": [i for i, _ in keep], "n": [n for _, n in keep]}, columns=["item", "n"])
-
-    return run
-
-
-def frequent_items(df: DataFrame, key: str, total: int, min_share: float, k: int = 2000) -> DataFrame:
-    """Items whose estimated share of ``total`` rows is at least ``min_share``.
-
-    Each partition counts its items and keeps those above ``1/k`` of its own
-    rows; the kept counts are summed per item. An estimate is never above the
-    true count and falls short by at most ``total / k``.
-    """
-    items = df.select(q(key).cast("string").alias(key))
-    cand = items.mapInPandas(_partition_candidates(key, k), schema="item string, n long")
-    summed = cand.groupBy("item").agg(F.sum("n").alias("n"))
-    return summed.select(
-        F.col("item").alias(key), (F.col("n") / F.lit(float(total))).alias("share")
-    ).where(F.col("share") >= F.lit(min_share))

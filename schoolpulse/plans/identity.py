@@ -66,7 +66,8 @@ def build_student_identity(t: SchoolTables) -> DataFrame:
     Records: each student row (surrogate key), each distinct report local ID,
     each export line, and each distinct (surrogate key, vendor local ID) pair
     of the test results. Keys: the surrogate key, the normalized local ID and
-    the state education identifier. ``identity`` is the smallest record ID of
+    the state education identifier. A surrogate key that the student table
+    doesn't have links nothing, as test results of different students share it. ``identity`` is the smallest record ID of
     the group; ``sis_student_ids`` lists the surrogate keys the group holds.
     """
     s = t.students.select(
@@ -79,14 +80,17 @@ def build_student_identity(t: SchoolTables) -> DataFrame:
         "lid", F.lit(None).cast("string").alias("fleid"),
     ).where(F.col("lid").isNotNull())
     e = t.student_export.select(
-        F.concat(F.lit("export|"), F.col("export_file"), F.lit("|"), F.col("line_no").cast("string")).alias("node"),
+        F.concat(F.lit("export|"), F.col("export_file"), F.lit("|"), F.col("exported_at").cast("string"), F.lit("|"),
+                 F.col("line_no").cast("string")).alias("node"),
         F.lit(None).cast("string").alias("sis"), normalized_id("student_id").alias("lid"),
         normalized_id("florida_education_identifier").alias("fleid"),
     ).distinct()
-    a = t.assessments.select("student_id", "test_local_id").distinct().select(
+    known = t.students.select(F.col("student_id").alias("known_id")).distinct()
+    taken = t.assessments.select("student_id", "test_local_id").distinct()
+    a = taken.join(known, taken["student_id"] == known["known_id"], "left").select(
         F.concat(F.lit("tests|"), F.coalesce(F.col("student_id").cast("string"), F.lit("")), F.lit("|"),
                  F.coalesce(F.col("test_local_id"), F.lit(""))).alias("node"),
-        F.col("student_id").cast("string").alias("sis"), normalized_id("test_local_id").alias("lid"),
+        F.col("known_id").cast("string").alias("sis"), normalized_id("test_local_id").alias("lid"),
         F.lit(None).cast("string").alias("fleid"),
     )
     records = s.unionByName(r).unionByName(e).unionByName(a)

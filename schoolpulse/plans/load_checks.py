@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolpulse.config import FALL, SPRING, WINTER
-from schoolpulse.operators.sketches import approx_distinct, frequent_items, nearest_rank_quantiles
+from schoolpulse.operators.sketches import approx_distinct, nearest_rank_quantiles
 from schoolpulse.sources.tables import SchoolTables
 
 
@@ -38,12 +38,9 @@ def build_approx_distinct_test_takers(t: SchoolTables) -> DataFrame:
     )
 
 
-def build_frequent_test_local_ids(t: SchoolTables, min_share: float = 0.0075, k: int = 2000) -> DataFrame:
-    """Local IDs holding an outsized share of all attempts, with their estimated share.
-
-    Shares are estimated within ``1/k`` (0.0005 by default) below the truth, so
-    a threshold of 0.0075 reports every ID above a 1% share and none below 0.5%.
-    """
+def build_frequent_test_local_ids(t: SchoolTables, min_share: float = 0.0075) -> DataFrame:
+    """Local IDs that hold at least ``min_share`` of all attempts, with their share."""
     total = t.assessments.count()
-    ids = t.assessments.where(F.col("test_local_id").isNotNull()).select("test_local_id")
-    return frequent_items(ids, "test_local_id", total, min_share, k)
+    counts = t.assessments.where(F.col("test_local_id").isNotNull()).groupBy("test_local_id").count()
+    return counts.select("test_local_id", (F.col("count") / F.lit(total)).alias("share")).where(
+        F.col("share") >= min_share)

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolpulse.config import DEFAULT_YEAR, SchoolYearConfig
+from schoolpulse.operators.components import cut_lineage
+from schoolpulse.operators.ranking import best_per_group
 from schoolpulse.plans.growth import season_growth_with_fall_attempt, best_dashboard
 from schoolpulse.sources.tables import SchoolTables
 
@@ -50,7 +52,7 @@ def _design(numeric, categorical) -> list:
 
 def build_spring_rit_forecast(t: SchoolTables, cfg: SchoolYearConfig = DEFAULT_YEAR) -> DataFrame:
     """Predicted spring scale score for every student and subject with a fall score."""
-    rows = forecast_features(t, cfg).withColumn("subject_key", F.coalesce(F.col("subject"), F.lit("?")))
+    rows = cut_lineage(forecast_features(t, cfg).withColumn("subject_key", F.coalesce("subject", F.lit("?"))), "features")
     numeric = list(FORECAST_NUMERIC)
     stages = _design(numeric, ["subject_key"])
     model = Pipeline(stages=stages + [
@@ -94,7 +96,7 @@ def risk_features(t: SchoolTables, cfg: SchoolYearConfig = DEFAULT_YEAR) -> Data
         .when(F.col("Spring RIT Score") >= F.col("FS Tiered Goal"), F.lit(0.0))
         .otherwise(F.lit(1.0)).alias("missed"),
     )
-    return rows.dropDuplicates(["student_id", "subject"])
+    return best_per_group(rows, ["student_id", "subject"], [])
 
 
 def train_goal_risk(rows: DataFrame):
@@ -118,5 +120,5 @@ def score_goal_risk(model, rows: DataFrame, threshold: float = 0.5) -> DataFrame
 
 def build_goal_risk_classifier(t: SchoolTables, cfg: SchoolYearConfig = DEFAULT_YEAR) -> DataFrame:
     """Risk of missing the fall-to-spring tiered goal per roster student and subject."""
-    rows = risk_features(t, cfg)
+    rows = cut_lineage(risk_features(t, cfg), "features")
     return score_goal_risk(train_goal_risk(rows), rows)

@@ -1,11 +1,11 @@
-"""Publishing snapshots and views.
-
-A snapshot location holds one folder per publication, named so that names sort
-by time. A publication becomes current only when its write has finished and a
-``_COMMITTED`` marker has been created in its folder; readers take the newest
-committed folder. So a reader never sees a mix of two publications, a stopped
-run leaves an uncommitted folder that nobody reads, and publishing again always
-leaves exactly one current copy. Nothing is deleted: earlier publications stay
+"""Publishing snapshots, versioned tables and views.
+
+CSV snapshots lie at a fixed location, for other programs. Tables that Spark jobs
+update batch by batch keep a folder per version, named so that names sort by
+time: a version becomes current when its write has finished and a ``_COMMITTED``
+marker has been created in its folder, and readers take the newest committed one.
+Either way a reader never sees a mix of two publications, and a stopped run
+leaves nothing that anybody reads. Nothing is deleted: earlier publications stay
 readable for audit until the storage's own retention removes them.
 
 All file-system calls go through Hadoop's ``FileSystem``, so the same code works
@@ -95,17 +95,29 @@ def _commit(spark: SparkSession, target: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(path, COMMIT_MARKER), False).close()
 
 
-def snapshot_publish(df: DataFrame, location: str, single_file: bool = False) -> str:
-    """Publish ``df`` as headed CSV, making it the current snapshot at ``location``.
+def snapshot_publish(df: DataFrame, location: str) -> str:
+    """Publish ``df`` as headed CSV at ``location``, where any program can read it; returns ``location``.
 
-    Returns the folder of the new publication. ``single_file`` writes one part
-    file, which suits small outputs only; the default writes one part per task.
+    The snapshot is written beside the location. When it is complete, the
+    earlier one is moved aside, to a name that ends with the time, and the new
+    one takes its place. A run that stops before leaves the earlier snapshot, and
+    one that stops between the two moves leaves none until the next run; a
+    reader never finds a mix.
     """
-    target = _new_version(location, None)
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(target)
-    _commit(df.sparkSession, target)
-    return target
+    base = location.rstrip("/")
+    written = _new_version(f"{base}.new", None)
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(written)
+    jvm, fs, path = _fs_and_path(df.sparkSession, base)
+    if fs.exists(path):
+        _move(fs, path, jvm.org.apache.hadoop.fs.Path(_new_version(f"{base}.old", None)))
+    _move(fs, jvm.org.apache.hadoop.fs.Path(written), path)
+    return location
+
+
+def _move(fs, source, target) -> None:
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(source, target):
+        raise RuntimeError(f"could not move {source} to {target}")
 
 
 def publish_parquet(df: DataFrame, location: str, label: str | None = None) -> str:
@@ -129,11 +141,8 @@ def read_committed_parquet(spark: SparkSession, location: str, schema) -> DataFr
 
 
 def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
-    """Read the current snapshot at ``location`` as text columns."""
-    version = current_version(spark, location)
-    if version is None:
-        raise FileNotFoundError(f"no committed snapshot under {location}")
-    return read_csv_text(spark, version)
+    """Read the snapshot at ``location`` as text columns."""
+    return read_csv_text(spark, location)
 
 
 def view_definition(spark: SparkSession, name: str, df_or_sql: DataFrame | str) -> None:

@@ -46,12 +46,12 @@ def stream_home(spark: SparkSession, job: str, source: str) -> str:
 
 
 def _source(spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int | None) -> DataFrame:
-    """Parquet files named like ``pattern`` arriving in ``folder``, oldest first."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files and folders of part files named like ``pattern`` in ``folder``, oldest first."""
+    path = f"{folder}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

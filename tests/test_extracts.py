@@ -7,7 +7,7 @@ import os
 import pytest
 
 from schoolpulse.plans import extracts
-from schoolpulse.sources.publish import committed_versions, read_snapshot, snapshot_publish
+from schoolpulse.sources.publish import read_snapshot, snapshot_publish
 from schoolpulse.sources.tables import SchoolTables
 from tests.sql_check import assert_same_rows
 
@@ -72,15 +72,15 @@ def test_republish_leaves_one_current_copy(spark, scratch_dir):
     old = spark.createDataFrame([("9", "old")], "user_id string, v string")
     new = spark.createDataFrame([("1", "new"), ("2", "new")], "user_id string, v string")
     snapshot_publish(old, location)
-    # A stopped run leaves a folder with part files but no commit marker.
-    partial = os.path.join(location, "v-99999999T999999999999-stopped")
+    # A stopped run leaves a folder with part files beside the location.
+    partial = f"{location}.new/v-99999999T999999999999-stopped"
     os.makedirs(partial)
     with open(os.path.join(partial, "part-00000.csv"), "w") as fh:
         fh.write("user_id,v\n7,partial\n")
     for _ in range(2):
         snapshot_publish(new, location)
         assert sorted(map(tuple, read_snapshot(spark, location).collect())) == [("1", "new"), ("2", "new")]
-    assert len(committed_versions(spark, location)) == 3
+        assert spark.read.csv(location, header=True).count() == 2
 
 
 def test_staff_roster_keeps_first_copy_and_fails_without_filter_columns(spark):

@@ -83,7 +83,7 @@ def test_best_attempt_is_unique_per_student_season_subject(spark, odd_dir):
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
-    df = jobs.eligible_attempts(spark, sf001)
+    df = growth.attempt_combinations(SchoolTables(spark, sf001))
     mode = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     text = df._jdf.queryExecution().explainString(mode)
     blocks = [b for b in text.split("\n\n") if "Scan parquet" in b and "assessments.parquet" in b]
