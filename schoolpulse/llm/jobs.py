@@ -93,7 +93,7 @@ def toxic_documents(spark: SparkSession, data_dir: str, min_score: float = 0.7)
     """How likely each document is toxic, and whether it counts as such."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     labels = read(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    model = toxicity.train_toxicity_model(docs.join(labels, "doc_id"))
+    model = toxicity.train_toxicity_model(docs, labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= min_score).cast("int").alias("predicted"))

@@ -96,7 +96,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 400, landmarks
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows with a null text or
     language teach nothing. Without any, every text is of unknown language.
     """
-    rows = sample_per_class(labelled, "lang", per_language).orderBy(F.xxhash64("doc_id"), "doc_id").toPandas()
+    rows = sample_per_class(labelled.where(F.col("text").isNotNull()), "lang", per_language).orderBy(F.xxhash64("doc_id"), "doc_id").toPandas()
     return LanguageModel([t.encode() for t in rows["text"]], list(rows["lang"]), landmarks, ridge)
 
 

@@ -10,11 +10,11 @@ STEPS = 1 << 30
 
 
 def sample_per_class(labelled: DataFrame, label: str, size: int) -> DataFrame:
-    """About ``size`` rows of each class, or all of a smaller class.
+    """About ``size`` rows of each class, or all of a smaller class; none without a label.
 
     Rows are chosen by a hash of their ``doc_id``, so every run chooses the same.
     """
-    labelled = labelled.where(F.col(label).isNotNull() & F.col("text").isNotNull())
+    labelled = labelled.where(F.col(label).isNotNull())
     shares = [(row[label], int(STEPS * min(1.0, size / row["count"])))
               for row in labelled.groupBy(label).count().collect()]
     if not shares:

@@ -154,27 +154,30 @@ def logistic_regression(features: np.ndarray, labels: np.ndarray, ridge: float =
     return weights
 
 
-def train_toxicity_model(labelled: DataFrame, toxic_docs: int = 1000, ordinary_docs: int = 3000,
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, toxic_docs: int = 1000, ordinary_docs: int = 3000,
                          min_deviations: float = 6.0) -> ToxicityModel:
     """Train on about ``toxic_docs`` documents with ``toxic`` 1 and ``ordinary_docs`` with 0.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic``. Rows with a null text or
-    label teach nothing. Without documents of both kinds all scores are 0.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
+    ``toxic``. The sample is drawn from the labels, so few texts are moved. Rows
+    with a null text or label teach nothing. Without documents of both kinds all
+    scores are 0.
     """
-    words = "doc_id long, words array<string>"
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = [sorted(distinct_words(t)) for t in batch.column("text").to_pylist()]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(found, pa.list_(pa.string()))],
-                                  names=["doc_id", "words"])
-
-    kinds = []
-    for label, size in ((1, toxic_docs), (0, ordinary_docs)):
-        own = sample_per_class(labelled.where(F.col("toxic") == label), "toxic", size)
-        rows = own.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(split, words)
-        kinds.append([set(r["words"]) for r in rows.orderBy(F.xxhash64("doc_id"), "doc_id").collect()])
-    return ToxicityModel(*kinds, min_deviations)
+            yield pa.record_batch([batch.column("doc_id"), batch.column("toxic"), pa.array(found, pa.list_(pa.string()))],
+                                  names=["doc_id", "toxic", "words"])
+
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sample = sample_per_class(labels.where("toxic = 1"), "toxic", toxic_docs).union(
+        sample_per_class(labels.where("toxic = 0"), "toxic", ordinary_docs))
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    words = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text").mapInArrow(
+        split, "doc_id long, toxic int, words array<string>")
+    rows = words.orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    return ToxicityModel(*([set(r["words"]) for r in rows if r["toxic"] == kind] for kind in (1, 0)), min_deviations)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -46,7 +46,7 @@ def test_languages(spark, labelled):
 
 
 def test_toxicity(spark, labelled):
-    model = train_toxicity_model(labelled.where("doc_id < 400"))
+    model = train_toxicity_model(labelled.select("doc_id", "text"), labelled.where("doc_id < 400"))
     out = score_toxicity(labelled.where("doc_id >= 400"), model).join(labelled, "doc_id").collect()
     assert sum((r["score"] >= 0.7) == bool(r["toxic"]) for r in out) >= 0.97 * len(out)
     odd = {(r["doc_id"], r["score"]) for r in score_toxicity(documents(spark, ODD), model).collect()}
@@ -56,6 +56,6 @@ def test_toxicity(spark, labelled):
 def test_without_labels(spark, labelled):
     nothing = labelled.limit(0)
     assert {r["lang_pred"] for r in predict_languages(labelled, train_language_model(nothing)).collect()} == {"und"}
-    assert {r["score"] for r in score_toxicity(labelled, train_toxicity_model(nothing)).collect()} == {0.0}
+    assert {r["score"] for r in score_toxicity(labelled, train_toxicity_model(labelled, nothing)).collect()} == {0.0}
     model = train_language_model(labelled)
     assert predict_languages(documents(spark, []), model).count() == 0
