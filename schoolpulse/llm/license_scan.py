@@ -12,7 +12,9 @@ shuffle.
 
 from __future__ import annotations
 
+import math
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +35,8 @@ TEMPLATES = {
 
 
 def normalised(text: Column) -> Column:
-    """Lower-case words joined by one space; everything but letters and digits separates words."""
-    return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    """The words of a lower-case text joined by one space; everything but letters and digits separates words."""
+    return F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
 
 def bigrams(words: Column) -> Column:
@@ -59,7 +61,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     Returns ``doc_id, line_no, license, likeness, notice``: one row for each
     line that resembles a template (``line_no`` from 1), with the most similar
     template; ties go to the first identifier. ``line_no`` 0 stands for a text
-    of several lines that as a whole resembles a template. Null and empty texts
+    of several lines that as a whole resembles a template. ``notice`` is the
+    line in lower case. Null and empty texts
     have no notice. Repeated rows are scanned as separate documents.
     """
     known = [(name, template_bigrams(notice)) for name, notices in (templates or TEMPLATES).items()
@@ -68,24 +71,46 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     slack = (2 - min_likeness) / min_likeness
     low, high = min(sizes) / slack, max(sizes) * slack
 
+    docs = docs.select("doc_id", F.lower("text").alias("text"))
     text = F.col("text")
     lines = F.split(text, "\n")
     units = docs.select("doc_id", F.posexplode(F.when(F.size(lines) > 1, F.concat(F.array(text), lines))
                                                .otherwise(F.array(F.lit(None).cast("string"), text))))
+    telling = [F.col("col").contains(word) for word in _telling_words(known, slack)]
+    units = units.where(reduce(Column.__or__, telling))
     # n bigrams take n + 1 words, which have 2n + 1 characters at least.
-    units = units.where(F.length("col") >= 2 * low + 1).withColumn("notice", normalised(F.col("col")))
+    units = _computed_once(units.where(F.length("col") >= 2 * low + 1), "notice", normalised(F.col("col")))
     spaces = F.length("notice") - F.length(F.replace("notice", F.lit(" "), F.lit("")))
     units = units.where(spaces.between(low, high) & F.col("notice").rlike(_any_bigram(known)))
-    units = units.withColumn("grams", bigrams(F.split("notice", " ")))
+    units = _computed_once(units, "grams", bigrams(F.split("notice", " ")))
 
     likeness = [F.struct(_dice(F.col("grams"), grams, slack).alias("likeness"), F.lit(-i).alias("order"),
                          F.lit(name).alias("license")) for i, (name, grams) in enumerate(known)]
     best = F.array_max(F.array(*likeness))
-    return (units.withColumn("best", best).where(F.col("best.likeness") >= min_likeness)
+    return (_computed_once(units, "best", best).where(F.col("best.likeness") >= min_likeness)
             .select("doc_id", F.col("pos").alias("line_no"), "best.license", "best.likeness",
                     F.col("col").alias("notice")))
 
 
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later filters read; they would else compute it anew, for rows that earlier ones drop too."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _telling_words(known: list[tuple[str, list[str]]], slack: float) -> list[str]:
+    """Words of which a text must hold one to resemble any template.
+
+    A text that resembles a template of ``n`` bigrams has ``n / slack`` of them
+    at least, so it holds one of any ``n - ceil(n / slack) + 1``. The bigrams
+    with the longest words are taken, and the longest word of each.
+    """
+    words = set()
+    for _, grams in known:
+        longest = sorted((max(gram.split(), key=len) for gram in grams), key=len, reverse=True)
+        words.update(longest[: len(grams) - math.ceil(len(grams) / slack - 1e-9) + 1])
+    return sorted(words)
+
+
 def _any_bigram(known: list[tuple[str, list[str]]]) -> str:
     """A pattern that finds a bigram of some template; a text without one has a coefficient of zero."""
     return r"(?:^| )(?:" + "|".join(sorted({re.escape(g) for _, grams in known for g in grams})) + r")(?: |$)"
