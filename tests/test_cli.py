@@ -1,4 +1,4 @@
-"""The command line runs a job and publishes a committed version."""
+"""The command line runs a job and publishes its result: a committed version, or CSV at a fixed place."""
 
 from __future__ import annotations
 
@@ -15,4 +15,5 @@ def test_cli_publishes_job_result(spark, sf0001, scratch_dir):
     assert committed_versions(spark, out) == [target if target.startswith("file:") else "file:" + target]
     assert spark.read.parquet(target).count() >= 0
     csv_target = main(["withdrawal_code_summary", sf0001, os.path.join(scratch_dir, "csv"), "--format", "csv"])
-    assert os.path.exists(os.path.join(csv_target.replace("file:", ""), "_COMMITTED"))
+    assert csv_target == os.path.join(scratch_dir, "csv")
+    assert spark.read.csv(csv_target, header=True).count() > 0
