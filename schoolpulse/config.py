@@ -122,6 +122,8 @@ class SchoolYearConfig:
     """
 
     school_year: str = "2022"
+    first_day: dt.date = dt.date(2021, 7, 1)
+    last_day: dt.date = dt.date(2022, 6, 30)
     roster_start_after: dt.date = dt.date(2021, 7, 31)
     roster_end_on: dt.date = dt.date(2022, 6, 30)
     score_start_after: dt.date = dt.date(2021, 7, 1)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolpulse.config import DEFAULT_YEAR
-from schoolpulse.plans import audits, extracts, growth, identity, load_checks, models, reports
+from schoolpulse.plans import audits, comparisons, extracts, growth, identity, load_checks, models, records, reports
 from schoolpulse.sources.publish import read_snapshot, snapshot_publish, view_definition, work_root
 from schoolpulse.sources.tables import SchoolTables
 from schoolpulse.streaming import jobs as streams
@@ -153,6 +153,16 @@ def achievement_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.build_achievement_quartiles(_t(spark, data_dir))
 
 
+def school_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school's mean spring score beside what its students' fall scores predict."""
+    return comparisons.build_school_value_added(_t(spark, data_dir))
+
+
+def subgroup_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth and goal attainment by ethnicity, language, disability and gender."""
+    return comparisons.build_subgroup_growth(_t(spark, data_dir))
+
+
 # --- enrollment report views ----------------------------------------------------------------
 
 
@@ -320,6 +330,16 @@ def report_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return extracts.build_report_export_reconciliation(_t(spark, data_dir))
 
 
+def enrollment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays on which the student tables and the enrollment report disagree."""
+    return records.build_enrollment_reconciliation(_t(spark, data_dir))
+
+
+def transfer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollments, test attempts and withdrawals of each withdrawn student, for receiving schools."""
+    return records.build_transfer_records(_t(spark, data_dir))
+
+
 # --- stays, homerooms and attempts -----------------------------------------------------------
 
 

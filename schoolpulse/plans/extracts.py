@@ -32,6 +32,7 @@ from schoolpulse.functions.columns import (
     teacher_name,
 )
 from schoolpulse.operators.frames import (
+    constant_columns,
     dedup_keep_first,
     dedup_keep_last,
     drop_columns,
@@ -65,16 +66,19 @@ def normalize_tokens(exports: DataFrame, keep: Sequence[str] = EXPORT_META) -> D
 
 
 def student_lines(exports: DataFrame) -> DataFrame:
-    """Student export lines in extract form, with their export position kept."""
+    """Student export lines in extract form, with their export position kept.
+
+    Columns that no export has are null.
+    """
     renamed = rename_columns(normalize_tokens(exports), dict(STUDENT_RENAMES))
+    renamed = constant_columns(renamed, {
+        c: (None, "string") for c in STUDENT_EXTRACT_COLUMNS if c not in renamed.columns})
     return renamed.withColumn("school_year", replace_values("school_year", SCHOOL_YEAR_RECODE))
 
 
 def build_student_extract(exports: DataFrame) -> DataFrame:
     """One text row per export line, repeats kept, in the extract's layout."""
-    lines = student_lines(exports)
-    return lines.select(*[q(c) if c in lines.columns else F.lit(None).cast("string").alias(c)
-                          for c in STUDENT_EXTRACT_COLUMNS])
+    return student_lines(exports).select(*STUDENT_EXTRACT_COLUMNS)
 
 
 def build_student_extract_latest(exports: DataFrame, position: Sequence[str] = EXPORT_POSITION) -> DataFrame:

@@ -23,6 +23,7 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    "enforceSchema": "false",  # a file whose header differs from the others' fails
 }
 
 WRITE_OPTIONS = {
@@ -70,9 +71,12 @@ def csv_report_scan(
     return df
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write headed CSV (no index column) that :func:`read_csv_text` reads back exactly."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
+    """Write headed CSV (no index column) that :func:`read_csv_text` reads back exactly.
+
+    The values of the ``partition_by`` columns become subfolders.
+    """
+    df.write.mode(mode).options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
 # Stand-in for a quoted empty cell while reading, so that it stays apart from an empty

@@ -22,7 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolpulse.sources.csv_files import WRITE_OPTIONS, read_csv_text
+from schoolpulse.sources.csv_files import csv_sink, read_csv_text
 
 COMMIT_MARKER = "_COMMITTED"
 VERSION_PREFIX = "v-"
@@ -106,7 +106,7 @@ def snapshot_publish(df: DataFrame, location: str) -> str:
     """
     base = location.rstrip("/")
     written = _new_version(f"{base}.new", None)
-    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(written)
+    csv_sink(df, written)
     jvm, fs, path = _fs_and_path(df.sparkSession, base)
     if fs.exists(path):
         _move(fs, path, jvm.org.apache.hadoop.fs.Path(_new_version(f"{base}.old", None)))

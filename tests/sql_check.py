@@ -34,6 +34,8 @@ def _norm(v):
         if math.isnan(f):
             return "nan"
         return round(f, 6)
+    if isinstance(v, dict):  # DuckDB's structs
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
