@@ -30,6 +30,18 @@ def _run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _set_aside(checked: DataFrame, folder: str) -> DataFrame:
+    """Write rows with and without ``reasons`` apart, in one pass; return those with reasons.
+
+    They lie in ``outcome=quarantine`` and ``outcome=passing`` below ``folder``.
+    """
+    outcome = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("passing"))
+    marked = checked.withColumn("outcome", outcome)
+    marked.write.partitionBy("outcome").parquet(folder)
+    written = checked.sparkSession.read.schema(marked.schema).parquet(folder)
+    return written.where(F.col("outcome") == "quarantine").drop("outcome")
+
+
 # --- growth dashboard ---------------------------------------------------------------------
 
 
@@ -299,10 +311,8 @@ def export_missing_value_profile(spark: SparkSession, data_dir: str) -> DataFram
 def student_export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine failing student export lines with reasons; write clean and quarantined lines apart."""
     checked = extracts.export_line_reasons(_t(spark, data_dir).student_export)
-    folder = _run_folder(spark, "student_export_validation")
-    checked.where(F.size("reasons") == 0).drop("reasons").write.parquet(f"{folder}/passing")
-    checked.where(F.size("reasons") > 0).write.parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/quarantine").select("export_file", "exported_at", "line_no", "reasons")
+    return _set_aside(checked, _run_folder(spark, "student_export_validation")).select(
+        "export_file", "exported_at", "line_no", "reasons")
 
 
 def teacher_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,10 +411,7 @@ def retake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def assessment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine attempts unfit for scoring with reasons; write fit and quarantined rows apart."""
     checked = audits.assessment_reasons(_t(spark, data_dir).assessments)
-    folder = _run_folder(spark, "assessment_validation")
-    checked.where(F.size("reasons") == 0).drop("reasons").write.parquet(f"{folder}/passing")
-    checked.where(F.size("reasons") > 0).write.parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/quarantine")
+    return _set_aside(checked, _run_folder(spark, "assessment_validation"))
 
 
 def homeroom_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
