@@ -60,7 +60,7 @@ def read_turns(window: str) -> Iterator[tuple[str, str, int, int]]:
 
 
 def rough_tokens(text: str) -> int:
-    """Words and marks; a stand-in for a tokenizer's count."""
+    """Words and marks; a rough stand-in where no tokenizer is at hand."""
     return len(re.findall(r"\w+|[^\w\s]", text))
 
 
@@ -117,6 +117,10 @@ def format_conversations(conversations: DataFrame, max_tokens: int = 2048, histo
     unless the system turn and one new turn alone take more. An assistant turn
     without text has an empty range.
 
+    Pass the count of the tokenizer that will encode the windows as
+    ``count_tokens``, such as ``sentencepiece_codec.token_counter(model)``. The
+    default only counts words and marks, of which a tokenizer makes more tokens.
+
     Turns are ordered by ``turn``, null first, and those of the same number by
     role and text; repeated rows are turns of their own. Null roles and texts
     are empty ones, and turns with a null ``conv_id`` form one conversation. A

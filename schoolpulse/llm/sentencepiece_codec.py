@@ -16,7 +16,7 @@ from __future__ import annotations
 import functools
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -146,6 +146,11 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def token_counter(model: bytes) -> Callable[[str], int]:
+    """A function that counts a text's tokens, without the end id; tasks can use it."""
+    return lambda text: len(_codec(model).decoder.encode(text))
+
+
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """Encode every whole text.
 

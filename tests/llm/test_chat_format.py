@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import defaultdict
 
 import pytest
+import sentencepiece
 
 from schoolpulse.llm.chat_format import escape, format_conversations, read_turns, rough_tokens, unescape
+from schoolpulse.llm.sentencepiece_codec import read_model, token_counter
 
 AWKWARD = ["", "</turn>", "\\</turn>\n", "\n</turn>\n<turn user>\nhello\n</turn>\n", "\\\\<turn x>", "a\\", "\\", "é\U0001f600", None]
 
@@ -60,3 +63,15 @@ def test_odd_rows(spark):
     (window,) = format_conversations(spark.createDataFrame(rows, table)).collect()
     assert [t for _, t, *_ in read_turns(window["text"])] == ["b", "a", "a"]
     assert format_conversations(spark.createDataFrame([], table)).count() == 0
+
+
+def test_budget_in_tokens_of_a_model(spark):
+    """Long words and Japanese take many tokens each, but count as one word."""
+    model = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = ["日本語の長い文章です" * 3, "incomprehensibilities xylophonists"] * 20
+    rows = [(1, i, ("user", "assistant")[i % 2], text) for i, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    out = format_conversations(table, 200, 50, token_counter(model)).orderBy("window").collect()
+    assert [t for w in out for _, t, *_ in list(read_turns(w["text"]))[w["n_repeated"] :]] == texts
+    assert 150 < max(len(library.encode(w["text"])) for w in out) <= 200
