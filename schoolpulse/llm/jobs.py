@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolpulse.llm import (
-    decontamination, language_id, license_scan, sentencepiece_codec, simhash_dedup, substring_dedup, toxicity,
-    url_filter)
+    collocations, decontamination, language_id, license_scan, quality_rules, sentencepiece_codec, simhash_dedup,
+    source_divergence, substring_dedup, toxicity, url_filter)
 
 #: Host and path rules for pages.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -97,3 +97,18 @@ def toxic_documents(spark: SparkSession, data_dir: str, min_score: float = 0.7)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= min_score).cast("int").alias("predicted"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return collocations.collocations(read(spark, data_dir, "documents"), min_count=30, max_words=4, per_language=2000)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ, and the 200 terms that set each source apart."""
+    return source_divergence.divergence(read(spark, data_dir, "documents"), min_docs=3, per_source=200)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of each document, and whether enough text of its own is left to keep it."""
+    return quality_rules.judge_documents(read(spark, data_dir, "documents"))

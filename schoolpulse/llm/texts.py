@@ -7,6 +7,7 @@ space yields exactly the words ``[^\\x20\\x09-\\x0D]+``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,10 @@ import xxhash
 
 #: Odd multiplier of the polynomial that combines the hashes of a window's words.
 WINDOW_FACTOR = np.uint64(0x9E3779B97F4A7C17)
+#: ASCII white space, which separates words.
+WHITE_SPACE = b" \t\n\v\f\r"
+#: Translates A-Z to lower case and leaves other bytes as they are.
+LOWER = bytes(range(256)).lower()
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
@@ -59,3 +64,32 @@ def contains(sorted_keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     at = np.searchsorted(sorted_keys, values)
     at[at == len(sorted_keys)] = 0
     return sorted_keys[at] == values
+
+
+class Runs(NamedTuple):
+    """The runs of some kind of byte in joined texts, in order."""
+
+    values: pa.DictionaryArray  #: each run's bytes
+    starts: np.ndarray  #: where each run starts in the joined texts
+    texts: np.ndarray  #: the number of the text that holds each run
+
+
+def byte_set(members: bytes) -> bytes:
+    """A translation table that marks the given bytes with 1 and all others with 0."""
+    return bytes(byte in members for byte in range(256))
+
+
+def joined(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
+    """All texts as one, with a line break around each, and the position at which each starts."""
+    starts = np.cumsum([1, *(len(text) + 1 for text in texts)])[:-1]
+    return b"\n".join([b"", *texts, b""]), starts
+
+
+def runs(data: bytes, starts: np.ndarray, separators: bytes) -> Runs:
+    """Split joined texts at all bytes of ``separators``, which must hold the line break; no run is empty."""
+    inside = np.frombuffer(data.translate(byte_set(separators)), bool) ^ True
+    edges = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2) + 1
+    ends = np.cumsum(np.append(0, edges[:, 1] - edges[:, 0]))
+    found = pa.Array.from_buffers(pa.large_binary(), len(edges), [
+        None, pa.py_buffer(ends), pa.py_buffer(np.frombuffer(data, np.uint8)[inside])])
+    return Runs(found.dictionary_encode(), edges[:, 0], np.searchsorted(starts, edges[:, 0], side="right") - 1)
