@@ -180,7 +180,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _codec(model).decoder
         for batch in batches:
-            texts = [decoder.decode(ids.as_py() or []) for ids in batch.column("ids")]
+            texts = [decoder.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=[*batch.schema.names, "text"])
 
