@@ -36,6 +36,8 @@ BREAKS = b".,;:!?\n\v\f\r"
 UNKNOWN = "und"
 #: Bits of the table of expected phrases (8 MB).
 TABLE_BITS = 1 << 26
+#: Phrases that a task writes out at once.
+BATCH = 1 << 16
 #: Cuts a hash to the number of its bit.
 HASH_SHIFT = np.uint64(64 - 26)
 
@@ -95,8 +97,10 @@ def _count(texts: list[bytes], lang: str, max_words: int, expected: np.ndarray,
             phrase = np.unique(phrase * len(vocabulary) + word[at + i], return_inverse=True)[1]
         place = np.empty(phrase.max(initial=-1) + 1, np.int64)
         place[phrase] = at
-        parts = [map(vocabulary.__getitem__, word[place + i].tolist()) for i in range(length)]
-        yield list(map(b" ".join, zip(*parts))), np.bincount(phrase)
+        counts = np.bincount(phrase)
+        for i in range(0, len(place), BATCH):
+            parts = [map(vocabulary.__getitem__, word[place[i : i + BATCH] + k].tolist()) for k in range(length)]
+            yield list(map(b" ".join, zip(*parts))), counts[i : i + BATCH]
 
 
 def _counted(docs: DataFrame, min_count: int, max_words: int, expected: np.ndarray, before: np.ndarray | None = None,
@@ -111,7 +115,7 @@ def _counted(docs: DataFrame, min_count: int, max_words: int, expected: np.ndarr
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 21):
             langs, texts = batch.column("lang").to_pylist(), utf8(batch.column("text"))
             for lang in sorted(set(langs)):
                 chosen = [text for text, other in zip(texts, langs) if other == lang]
