@@ -3,7 +3,7 @@
     spark-submit --py-files schoolpulse.zip schoolpulse/__main__.py JOB DATA_DIR OUTPUT [--format parquet|csv]
     python -m schoolpulse growth_dashboard /data/district /warehouse/growth_dashboard
 
-The job reads the district tables in DATA_DIR and its result is published under
+The job reads the district tables in DATA_DIR, a folder or ``catalog:DATABASE``, and its result is published under
 OUTPUT as a new committed version (see ``schoolpulse.sources.publish``); readers
 take the newest committed version, and earlier versions are left in place.
 """
@@ -23,14 +23,14 @@ def job_names() -> list[str]:
     return sorted(
         name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if not name.startswith("_") and fn.__module__ == jobs.__name__
-        and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
     )
 
 
 def main(argv: list[str] | None = None) -> str:
     parser = argparse.ArgumentParser(prog="schoolpulse", description="Run one school-data job on Spark.")
     parser.add_argument("job", choices=job_names())
-    parser.add_argument("data_dir", help="folder holding <table>.parquet files")
+    parser.add_argument("data_dir", help="folder holding <table>.parquet files, or catalog:DATABASE")
     parser.add_argument("output", help="folder under which the result is published")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     args = parser.parse_args(argv)

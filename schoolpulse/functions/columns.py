@@ -68,14 +68,14 @@ _INT_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 
 def grade_numeric_or_null(grade: str | Column) -> Column:
-    """Numeric grade: ``KG`` 0, blank 0, an integer with optional spaces its value.
+    """Numeric grade, surrounding spaces ignored: ``KG`` 0, blank 0, an integer its value.
 
     Any other text gives null; use :func:`grade_numeric` to fail on it instead.
     """
     g = _col(grade)
     return (
         F.when(g.isNull(), F.lit(None).cast("int"))
-        .when(g == "KG", F.lit(0))
+        .when(F.trim(g) == "KG", F.lit(0))
         .when(g.rlike(r"^ *\z"), F.lit(0))
         .when(g.rlike(_INT_TEXT), F.trim(g).try_cast("int"))
     )
@@ -84,7 +84,7 @@ def grade_numeric_or_null(grade: str | Column) -> Column:
 def grade_is_valid(grade: str | Column) -> Column:
     """True when :func:`grade_numeric_or_null` understands the text (null is valid)."""
     g = _col(grade)
-    return g.isNull() | (g == "KG") | g.rlike(r"^ *\z") | (g.rlike(_INT_TEXT) & F.trim(g).try_cast("int").isNotNull())
+    return g.isNull() | (F.trim(g) == "KG") | g.rlike(r"^ *\z") | (g.rlike(_INT_TEXT) & F.trim(g).try_cast("int").isNotNull())
 
 
 def grade_numeric(grade: str | Column, strict: bool = True) -> Column:

@@ -1,7 +1,8 @@
-"""Runnable jobs: each takes a Spark session and the folder of district tables.
+"""Runnable jobs: each takes a Spark session and the place of the district tables.
 
-A job reads ``<data_dir>/<table>.parquet``, builds its plan and returns the
-result as a DataFrame. Jobs that publish (snapshots, views, quarantines,
+A job reads ``<data_dir>/<table>.parquet``, or the tables of a catalog database if
+``data_dir`` is ``catalog:<database>``, builds its plan and returns the result as a
+DataFrame. Jobs that publish (snapshots, views, quarantines,
 streaming tables) write under :func:`schoolpulse.sources.publish.work_root`,
 the cluster's shared checkpoint folder.
 """
@@ -15,14 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolpulse.config import DEFAULT_YEAR
-from schoolpulse.plans import audits, comparisons, extracts, growth, identity, load_checks, models, records, reports
+from schoolpulse.plans import (
+    audits, comparisons, extracts, growth, identity, load_checks, models, records, reports, warehouse)
+from schoolpulse.sources.catalog import table_location
 from schoolpulse.sources.publish import read_snapshot, snapshot_publish, view_definition, work_root
-from schoolpulse.sources.tables import SchoolTables
+from schoolpulse.sources.tables import CATALOG, SchoolTables
 from schoolpulse.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, data_dir: str) -> SchoolTables:
-    return SchoolTables(spark, data_dir)
+    return SchoolTables.of(spark, data_dir)
+
+
+def _arriving(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """Folder and name pattern of a table's files, for the jobs that read them as they arrive."""
+    if not data_dir.startswith(CATALOG):
+        return data_dir, f"{table}*.parquet"
+    return tuple(table_location(spark, f"{data_dir.removeprefix(CATALOG)}.{table}").rsplit("/", 1))
 
 
 def _run_folder(spark: SparkSession, job: str) -> str:
@@ -217,6 +227,11 @@ def report_views_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "view_name string, column_count int, row_count bigint")
 
 
+def warehouse_refresh(spark: SparkSession, data_dir: str, database: str = "school_warehouse") -> DataFrame:
+    """Load the tables into a catalog database, with the report views over them; report all twelve objects."""
+    return warehouse.refresh_warehouse(_t(spark, data_dir), database)
+
+
 def entry_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollments by school, entry code and month of entry."""
     return reports.build_entry_code_summary(_t(spark, data_dir))
@@ -350,6 +365,11 @@ def transfer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.build_transfer_records(_t(spark, data_dir))
 
 
+def withdrawal_stay_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each withdrawal with the one enrollment it ended."""
+    return records.build_withdrawal_stay_match(_t(spark, data_dir))
+
+
 # --- stays, homerooms and attempts -----------------------------------------------------------
 
 
@@ -465,20 +485,23 @@ def student_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame
 
 def assessment_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream test results into a de-duplicated attempts table that survives restarts."""
-    home = streams.stream_home(spark, "assessment_ingest", data_dir)
-    return streams.ingest_attempts(spark, data_dir, "assessments*.parquet", home)
+    folder, pattern = _arriving(spark, data_dir, "assessments")
+    home = streams.stream_home(spark, "assessment_ingest", f"{folder}/{pattern}")
+    return streams.ingest_attempts(spark, folder, pattern, home)
 
 
 def weekly_test_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running weekly attempt counts by season and discipline, kept up to date as results arrive."""
-    home = streams.stream_home(spark, "weekly_test_volume", data_dir)
-    return streams.weekly_volume(spark, data_dir, "assessments*.parquet", home)
+    folder, pattern = _arriving(spark, data_dir, "assessments")
+    home = streams.stream_home(spark, "weekly_test_volume", f"{folder}/{pattern}")
+    return streams.weekly_volume(spark, folder, pattern, home)
 
 
 def student_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge arriving student exports into a current-students table keyed by student ID."""
-    home = streams.stream_home(spark, "student_current", data_dir)
-    return streams.upsert_current(spark, data_dir, "student_export*.parquet", home)
+    folder, pattern = _arriving(spark, data_dir, "student_export")
+    home = streams.stream_home(spark, "student_current", f"{folder}/{pattern}")
+    return streams.upsert_current(spark, folder, pattern, home)
 
 
 # --- models ---------------------------------------------------------------------------------

@@ -108,3 +108,41 @@ LEFT JOIN ({_records_sql('student_report', ENROLLMENT_FIELDS)}) e USING (student
 LEFT JOIN ({_records_sql('''(SELECT s.local_student_id AS student_id, a.* EXCLUDE (student_id)
   FROM assessments a JOIN students s USING (student_id))''', ATTEMPT_FIELDS)}) a USING (student_id)
 """
+
+
+def build_withdrawal_stay_match(t: SchoolTables) -> DataFrame:
+    """Each distinct withdrawal with the one enrollment it ended.
+
+    Of the student's enrollments that began by the day of withdrawal, it is the
+    one that was running and ends first; an open end comes last. If none was
+    running, it is the one that ended last. Ties go to the later start, then to
+    the first school. Withdrawals without a date or an enrollment match none.
+
+    Enrollments are looked up once per student and day, so that their number is
+    bounded by the calendar, however many withdrawals a student ID has.
+    """
+    stays = t.student_report.select("student_id", "counselor", "enrollment_start_date", "drop_date").distinct()
+    days = t.withdrawals.where(F.col("wd_date").isNotNull()).select("student_id", "wd_date").distinct()
+    begun = days.join(stays, "student_id").where(F.col("enrollment_start_date") <= F.col("wd_date"))
+    running = F.col("drop_date").isNull() | (F.col("drop_date") >= F.col("wd_date"))
+    distance = F.abs(F.datediff("drop_date", "wd_date"))
+    preference = F.struct(~running, distance.isNull(), distance, F.datediff("wd_date", "enrollment_start_date"),
+                          F.col("counselor").isNull(), "counselor")
+    ended = begun.groupBy("student_id", "wd_date").agg(F.min_by(
+        F.struct("counselor", "enrollment_start_date", "drop_date"), preference).alias("stay"))
+    return t.withdrawals.distinct().join(ended, ["student_id", "wd_date"], "left").select(
+        "student_id", "wd_category", "detailed_reason", "wd_date", F.col("stay.counselor").alias("school_id"),
+        F.col("stay.enrollment_start_date").alias("entry_date"), F.col("stay.drop_date").alias("exit_date"))
+
+
+WITHDRAWAL_STAY_MATCH_SQL = """
+WITH w AS (SELECT DISTINCT student_id, wd_category, detailed_reason, wd_date FROM withdrawals),
+e AS (SELECT DISTINCT student_id, counselor, enrollment_start_date, drop_date FROM student_report)
+SELECT w.student_id, w.wd_category, w.detailed_reason, w.wd_date, e.counselor AS school_id,
+  e.enrollment_start_date AS entry_date, e.drop_date AS exit_date
+FROM w LEFT JOIN e ON e.student_id = w.student_id AND e.enrollment_start_date <= w.wd_date
+QUALIFY row_number() OVER (PARTITION BY w.student_id, w.wd_category, w.detailed_reason, w.wd_date ORDER BY
+  CASE WHEN e.drop_date IS NULL OR e.drop_date >= w.wd_date THEN 0 ELSE 1 END,
+  CASE WHEN e.drop_date >= w.wd_date THEN e.drop_date END ASC NULLS LAST, e.drop_date DESC NULLS LAST,
+  e.enrollment_start_date DESC, e.counselor ASC NULLS LAST) = 1
+"""

@@ -202,7 +202,7 @@ def build_withdrawals_by_month(t: SchoolTables) -> DataFrame:
 
 _GRADE_NUMERIC_SQL = """CASE
   WHEN grade IS NULL THEN NULL
-  WHEN grade = 'KG' THEN 0
+  WHEN trim(grade, ' ') = 'KG' THEN 0
   WHEN regexp_full_match(grade, ' *') THEN 0
   WHEN regexp_full_match(grade, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(grade, ' ') AS INTEGER)
 END"""

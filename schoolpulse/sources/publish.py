@@ -19,13 +19,16 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from schoolpulse.sources.catalog import permanent_view, quoted
 from schoolpulse.sources.csv_files import csv_sink, read_csv_text
 
 COMMIT_MARKER = "_COMMITTED"
-VERSION_PREFIX = "v-"
+VERSION_PREFIX = "version="
+BUCKET_LIST = "_BUCKETS"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -120,14 +123,14 @@ def _move(fs, source, target) -> None:
         raise RuntimeError(f"could not move {source} to {target}")
 
 
-def publish_parquet(df: DataFrame, location: str, label: str | None = None) -> str:
+def publish_parquet(df: DataFrame, location: str, label: str | None = None, partition_by: Sequence[str] = ()) -> str:
     """Publish ``df`` as a new committed Parquet version under ``location``.
 
     ``label`` (such as a zero-padded batch number) sorts versions ahead of the
     time stamp, so a later batch is always the current one.
     """
     target = _new_version(location, label)
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
     _commit(df.sparkSession, target)
     return target
 
@@ -140,14 +143,57 @@ def read_committed_parquet(spark: SparkSession, location: str, schema) -> DataFr
     return spark.read.parquet(version)
 
 
+def read_parts(spark: SparkSession, location: str, folders: Sequence[str], schema: str) -> DataFrame:
+    """Read some version folders, or partitions of them, together; empty with ``schema`` if there are none."""
+    if not folders:
+        return spark.createDataFrame([], schema)
+    columns = spark.createDataFrame([], schema).columns
+    return spark.read.schema(schema).option("basePath", location).parquet(*folders).select(*columns)
+
+
+def publish_buckets(df: DataFrame, location: str, label: str) -> str:
+    """Replace the buckets that occur in ``df``, by its column ``bucket``, and leave all others.
+
+    A new version holds the replaced buckets, and a list of the folder in which
+    each bucket of the table now lies. The change is complete once the version is
+    committed, and a run that stops before changes nothing.
+    """
+    spark = df.sparkSession
+    folders = bucket_folders(spark, location)
+    target = _new_version(location, label)
+    df.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(target)
+    _, fs, path = _fs_and_path(spark, target)
+    written = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    folders |= {int(name.removeprefix("bucket=")): f"{target}/{name}" for name in written}
+    spark.createDataFrame(list(folders.items()), "bucket int, folder string").coalesce(1).write.parquet(
+        f"{target}/{BUCKET_LIST}")
+    _commit(spark, target)
+    return target
+
+
+def bucket_folders(spark: SparkSession, location: str) -> dict[int, str]:
+    """The folder in which each bucket of the table at ``location`` lies."""
+    version = current_version(spark, location)
+    return dict(map(tuple, spark.read.parquet(f"{version}/{BUCKET_LIST}").collect())) if version else {}
+
+
 def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """Read the snapshot at ``location`` as text columns."""
     return read_csv_text(spark, location)
 
 
 def view_definition(spark: SparkSession, name: str, df_or_sql: DataFrame | str) -> None:
-    """Create the named view, or replace an earlier definition of it."""
+    """Create the named view, or replace an earlier definition of it.
+
+    SQL under a name with its database, such as ``warehouse.growth_dashboard``,
+    becomes a permanent view that other sessions find. Other views belong to the session.
+    """
     if isinstance(df_or_sql, str):
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {df_or_sql}")
+        if "." in name:
+            permanent_view(spark, name, df_or_sql)
+        else:
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS {df_or_sql}")
+    elif "." in name:
+        raise ValueError(f"a permanent view is stored as text: give {name} its SQL")
     else:
         df_or_sql.createOrReplaceTempView(name)

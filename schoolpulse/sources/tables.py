@@ -11,15 +11,23 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from schoolpulse.sources.catalog import quoted
+
 SCHOOL_TABLES = (
     "students", "site_affiliations", "term_affiliations", "homeroom_roster", "assessments",
     "student_report", "withdrawals", "student_export", "staff_export",
 )
 
 
+#: Starts a source that is a catalog database and not a folder, such as ``catalog:warehouse``.
+CATALOG = "catalog:"
+
+
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table or view such as ``warehouse.students``."""
-    return spark.table(name)
+    """Read the current rows of a catalog table or view such as ``warehouse.students``."""
+    if "." in name:
+        spark.catalog.refreshTable(quoted(name))  # the session may remember an earlier location
+    return spark.table(quoted(name))
 
 
 def parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,6 +45,13 @@ class SchoolTables:
         self.folder = folder
         self.database = database
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: str) -> SchoolTables:
+        """The tables of a folder, or of a catalog database given as ``catalog:<name>``."""
+        if source.startswith(CATALOG):
+            return cls(spark, database=source.removeprefix(CATALOG))
+        return cls(spark, source)
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> SchoolTables:
         """Tables ``<database>.<name>`` of the catalog; an empty database name reads bare names (temporary views)."""

@@ -4,16 +4,18 @@ All three run Structured Streaming queries with a checkpoint in shared
 storage, so a stopped job resumes where it left off and a replayed
 micro-batch changes nothing:
 
-* ``ingest_attempts`` de-duplicates attempts with streaming
-  ``dropDuplicates`` (its state holds one entry per distinct attempt) and
-  appends them through the file sink, whose commit log makes each batch's
-  files visible exactly once.
+* ``ingest_attempts`` appends the rows of each batch that the table doesn't
+  hold yet. The table is partitioned by month of the test, and a batch is
+  compared only with its own months, so the stream needs no state of its own.
 * ``weekly_volume`` keeps running counts per week, season and discipline. The
   state holds one count per group, bounded by the calendar; there is no
   watermark, so late rows still count.
 * ``upsert_current`` merges each batch into a table keyed by student ID,
-  keeping the line that comes last in export position. The merge is
-  idempotent, and each merged table is published as a new committed version.
+  keeping the line that comes last in export position. The table is divided
+  into buckets by a hash of the ID, and a batch rewrites only those it touches.
+
+Each batch becomes visible in one step, as a new committed version, and merging
+it again changes nothing. So a job can stop at any point.
 
 ``run_until_caught_up`` processes everything available and stops, which is
 how a scheduler runs them; the same queries run continuously with another
@@ -32,12 +34,18 @@ from schoolpulse.config import EXPORT_POSITION, STUDENT_EXTRACT_COLUMNS
 from schoolpulse.operators.frames import dedup_keep_last
 from schoolpulse.plans.extracts import student_lines
 from schoolpulse.sources.publish import (
+    bucket_folders,
     committed_versions,
+    publish_buckets,
     publish_parquet,
     read_committed_parquet,
+    read_parts,
     work_root,
 )
 
+#: Buckets of the current-students table; fixed for the life of a table.
+BUCKETS = 64
+
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
     """Shared folder for one streaming job reading one source."""
@@ -66,17 +74,27 @@ def ingest_attempts(
 ) -> DataFrame:
     """Append each distinct attempt arriving in ``folder`` once to the table under ``home``."""
     attempts = _source(spark, folder, pattern, max_files_per_trigger)
+    table, columns = f"{home}/table", attempts.columns
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in attempts.dtypes)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.distinct().withColumn("test_month", F.date_format("test_date", "yyyy-MM"))
+        months = [row[0] for row in batch.select(F.date_format("test_date", "yyyy-MM")).distinct().collect()]
+        stored = read_parts(batch.sparkSession, table, committed_versions(batch.sparkSession, table),
+                            f"{schema}, test_month string")
+        stored = stored.where(F.col("test_month").isin([m for m in months if m]) | F.col("test_month").isNull())
+        same = [F.col(f"arrived.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in columns]
+        new = arrived.alias("arrived").join(stored.alias("stored"), same, "left_anti")
+        publish_parquet(new, table, label=f"{batch_id:012d}", partition_by=["test_month"])
+
     query = (
-        attempts.dropDuplicates(attempts.columns)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{home}/checkpoint")
-        .option("path", f"{home}/table")
-        .outputMode("append")
+        attempts.writeStream.option("checkpointLocation", f"{home}/checkpoint")
+        .foreachBatch(append)
         .trigger(availableNow=True)
         .start()
     )
     run_until_caught_up(query)
-    return spark.read.parquet(f"{home}/table")
+    return read_parts(spark, table, committed_versions(spark, table), schema)
 
 
 def weekly_counts(attempts: DataFrame) -> DataFrame:
@@ -121,12 +139,16 @@ def upsert_current(
     exports = _source(spark, folder, pattern, max_files_per_trigger)
     table = f"{home}/table"
     cols = list(STUDENT_EXTRACT_COLUMNS) + list(EXPORT_POSITION)
-    schema = ", ".join(f"`{c}` string" for c in STUDENT_EXTRACT_COLUMNS) + ", exported_at timestamp_ntz, line_no int"
+    position = dict(exports.select(*EXPORT_POSITION).dtypes)
+    schema = ", ".join(f"`{c}` {position.get(c, 'string')}" for c in cols)
+    bucket = F.pmod(F.xxhash64("student_id"), F.lit(BUCKETS)).cast("int")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = read_committed_parquet(spark, table, schema) if committed_versions(spark, table) else None
-        merged = merge_latest(current, student_lines(batch).select(*cols))
-        publish_parquet(merged, table, label=f"{batch_id:012d}")
+        lines = student_lines(batch).where(F.col("student_id").isNotNull()).select(*cols)
+        touched = [row[0] for row in lines.select(bucket).distinct().collect()]
+        folders = bucket_folders(batch.sparkSession, table)
+        current = read_parts(batch.sparkSession, table, [folders[b] for b in touched if b in folders], schema)
+        publish_buckets(merge_latest(current, lines).withColumn("bucket", bucket), table, label=f"{batch_id:012d}")
 
     query = (
         exports.writeStream.option("checkpointLocation", f"{home}/checkpoint")
@@ -135,7 +157,7 @@ def upsert_current(
         .start()
     )
     run_until_caught_up(query)
-    return read_committed_parquet(spark, table, schema).select(*STUDENT_EXTRACT_COLUMNS)
+    return read_parts(spark, table, list(bucket_folders(spark, table).values()), schema).select(*STUDENT_EXTRACT_COLUMNS)
 
 
 # --- expected-result SQL (DuckDB dialect) of the final tables, used to test the jobs above --------

@@ -42,7 +42,7 @@ def test_grade_label(spark, gid, label):
 
 @pytest.mark.parametrize("text,value,valid", [
     ("KG", 0, True), ("07", 7, True), ("", 0, True), ("   ", 0, True), (None, None, True), (" 7 ", 7, True),
-    ("PK", None, False), (" KG", None, False), ("Grade 3", None, False), ("7\n", None, False), ("\t7", None, False),
+    ("PK", None, False), (" KG", 0, True), ("Grade 3", None, False), ("7\n", None, False), ("\t7", None, False),
 ])
 def test_grade_numeric(spark, text, value, valid):
     assert _one(spark, fx.grade_numeric_or_null("g"), "g string", (text,)) == value

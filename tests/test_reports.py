@@ -72,7 +72,7 @@ def test_demographics_labels_and_grades(spark):
     assert len(reports.build_student_demographics(_report(spark, rows)).columns) == 29
 
 
-@pytest.mark.parametrize("bad", ["PK", " KG", "Grade 3", "7\n"])
+@pytest.mark.parametrize("bad", ["PK", "kg", "Grade 3", "7\n"])
 def test_demographics_stop_on_unknown_grade(spark, bad):
     df = reports.build_student_demographics(_report(spark, [("1", bad, ("No",) * 6, None)]))
     with pytest.raises((PySparkException, Py4JJavaError)) as err:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from schoolpulse.sources import publish
+from schoolpulse.sources.publish import bucket_folders
 from schoolpulse.streaming import jobs as streams
 from tests.sql_check import assert_same_rows
 
@@ -31,6 +34,7 @@ def test_ingest_is_exactly_once_across_batches_and_restarts(spark, sf001, scratc
         os.remove(crc)
     out = streams.ingest_attempts(spark, src, "*.parquet", home, max_files_per_trigger=1)
     assert_same_rows(out, sf001, streams.ASSESSMENT_STREAM_INGEST_SQL)
+    assert not os.path.exists(os.path.join(home, "checkpoint", "state"))  # the table itself says what arrived before
     # A rerun with nothing new changes nothing.
     out = streams.ingest_attempts(spark, src, "*.parquet", home)
     assert_same_rows(out, sf001, streams.ASSESSMENT_STREAM_INGEST_SQL)
@@ -57,3 +61,27 @@ def test_upsert_keeps_latest_line_per_student(spark, odd_dir, scratch_dir):
     assert_same_rows(out, odd_dir, streams.STUDENT_CURRENT_UPSERT_SQL)
     out = streams.upsert_current(spark, src, "*.parquet", home)
     assert_same_rows(out, odd_dir, streams.STUDENT_CURRENT_UPSERT_SQL)
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, odd_dir, scratch_dir):
+    exports = spark.read.parquet(os.path.join(odd_dir, "student_export.parquet"))
+    src, home = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "upsert")
+    exports.coalesce(1).write.parquet(src)
+    streams.upsert_current(spark, src, "*.parquet", home)
+    before = bucket_folders(spark, f"{home}/table")
+    one = exports.where("student_id IS NOT NULL AND student_id NOT IN ('', 'NA')").limit(1)
+    one.withColumn("line_no", F.lit(10**6)).withColumn("exported_at", F.expr("exported_at + INTERVAL 9 YEARS")).withColumn(
+        "last_name", F.lit("Moved")).coalesce(1).write.mode("append").parquet(src)
+    # A stop after the batch's files are written and before the change is committed:
+    commit = publish._commit
+    publish._commit = lambda *args: (_ for _ in ()).throw(RuntimeError("stopped"))
+    try:
+        with pytest.raises(Exception, match="stopped"):
+            streams.upsert_current(spark, src, "*.parquet", home)
+    finally:
+        publish._commit = commit
+    assert bucket_folders(spark, f"{home}/table") == before
+    out = streams.upsert_current(spark, src, "*.parquet", home)
+    after = bucket_folders(spark, f"{home}/table")
+    assert len(before) > 1 and sum(before[b] != after[b] for b in before) == 1
+    assert out.where("last = 'Moved'").count() == 1
