@@ -34,12 +34,12 @@ from schoolpulse.operators.components import cut_lineage
 BREAKS = b".,;:!?\n\v\f\r"
 #: The language of documents that state none.
 UNKNOWN = "und"
-#: Bits of the table of expected phrases (8 MB).
-TABLE_BITS = 1 << 26
+#: Bits of the table of expected phrases (4 MB).
+TABLE_BITS = 1 << 25
 #: Phrases that a task writes out at once.
 BATCH = 1 << 16
 #: Cuts a hash to the number of its bit.
-HASH_SHIFT = np.uint64(64 - 26)
+HASH_SHIFT = np.uint64(65 - TABLE_BITS.bit_length())
 
 
 def _word_hashes(words: list[bytes], lang: str) -> np.ndarray:
@@ -137,7 +137,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, s
     ``sample_part`` is in the sample, where a phrase needs half of the
     occurrences that would be in proportion, and two at least.
     """
-    docs = docs.select("doc_id", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
+    # No phrase goes across lines, so tasks get lines, which take less memory at once than whole texts.
+    docs = docs.select("doc_id", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"),
+                       F.explode(F.split("text", "\n")).alias("text"))
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(sample_part)) == 0)
     before, proposed = None, np.zeros(TABLE_BITS // 64, np.uint64)
     for _ in range(1, max_words):  # one more word at a time
