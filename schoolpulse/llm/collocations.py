@@ -3,17 +3,20 @@
 Every phrase of a corpus is far too many to count, but a phrase can only be
 frequent if the phrases without its first and without its last word are. So a
 sample of the documents proposes phrases first. A pass over all documents then
-counts the proposed phrases exactly, and with them their negative border: all
-phrases that aren't proposed although both shorter ones are. If a phrase of the
-border turns out to be frequent, longer phrases may have been missed. Another
-pass then counts all phrases that are built on those, up to the full length, so
-that nothing can be missed any more. The sample decides whether that pass is
-needed, never the result.
-
-Tasks know the expected phrases by a table of bits, one for each hash value. Its
-size is fixed, so it can be sent to every task however large the corpus is.
-Phrases that share a bit with an expected one are counted as well, which costs
-time and changes nothing.
+counts the proposed phrases, and with them their negative border: all phrases
+that aren't proposed although both shorter ones are. This pass counts hashes of
+fixed width. If phrases share a hash, their sum is too high and never too low, so
+no frequent phrase is lost.
+
+The last pass counts by their text all phrases whose hash is frequent. If a
+phrase of the border turned out to be frequent, longer phrases were missed; the
+pass also counts everything that is built on those, up to the full length. So the
+result is exact, and the sample only decides how much there is to count.
+
+Tasks know phrases by a table of bits, one for each range of hashes. Its size is
+fixed, so it can be sent to every task however large the corpus is. Phrases that
+share a bit with another are counted as well, which costs time and changes
+nothing.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schoolpulse.llm.texts import LOWER, WINDOW_FACTOR, byte_set, joined, runs, slices, utf8, window_hashes
+from schoolpulse.llm.texts import LOWER, WINDOW_FACTOR, byte_set, joined, runs, slices, utf8
 from schoolpulse.operators.components import cut_lineage
 
 #: Characters that end a piece of text; no phrase goes across them.
@@ -36,99 +39,87 @@ BREAKS = b".,;:!?\n\v\f\r"
 UNKNOWN = "und"
 #: Bits of the table of expected phrases (4 MB).
 TABLE_BITS = 1 << 25
+#: Cuts a hash to the number of its bit.
+HASH_SHIFT = 65 - TABLE_BITS.bit_length()
 #: Phrases that a task writes out at once.
 BATCH = 1 << 16
-#: Cuts a hash to the number of its bit.
-HASH_SHIFT = np.uint64(65 - TABLE_BITS.bit_length())
 
 
-def _word_hashes(words: list[bytes], lang: str) -> np.ndarray:
-    """A 64-bit hash of each word in its language."""
-    seed = xxhash.xxh3_64_intdigest(lang.encode())
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words, repeat(seed)), np.uint64, len(words))
+class Words:
+    """The words of some texts in one language, in order."""
+
+    def __init__(self, texts: list[bytes], lang: str):
+        data, starts = joined(texts)
+        data = data.translate(LOWER)
+        found = runs(data, starts, b" \t" + BREAKS)
+        breaks = np.flatnonzero(np.frombuffer(data.translate(byte_set(BREAKS)), bool))
+        self.piece = np.searchsorted(breaks, found.starts)
+        self.vocabulary = found.values.dictionary.to_pylist()
+        self.codes = found.values.indices.to_numpy().astype(np.int64)
+        seed = xxhash.xxh3_64_intdigest(lang.encode())
+        hashes = map(xxhash.xxh3_64_intdigest, self.vocabulary, repeat(seed))
+        self.hashes = np.fromiter(hashes, np.uint64, len(self.vocabulary))[self.codes]
+
+    def longer(self, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the phrases of ``length`` words at each place, from those one shorter, and which are in one piece."""
+        return (hashes[:-1] * WINDOW_FACTOR + self.hashes[length - 1 :],
+                self.piece[: 1 - length] == self.piece[length - 1 :])
+
+    def phrases(self, at: np.ndarray, length: int) -> Iterator[tuple[list[bytes], np.ndarray]]:
+        """The different phrases of ``length`` words that start at the given places, and how often each does."""
+        phrase = self.codes[at]
+        for i in range(1, length):
+            phrase = phrase * len(self.vocabulary) + self.codes[at + i]
+            phrase = np.unique(phrase, return_inverse=True)[1]
+        counts = np.bincount(phrase)
+        place = np.zeros(len(counts), np.int64)
+        place[phrase] = at
+        place, counts = place[counts > 0], counts[counts > 0]
+        for i in range(0, len(place), BATCH):
+            words = [map(self.vocabulary.__getitem__, self.codes[place[i : i + BATCH] + k].tolist()) for k in range(length)]
+            yield list(map(b" ".join, zip(*words))), counts[i : i + BATCH]
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
+    for batch in slices(batches, "text", 1 << 21):
+        langs, texts = batch.column("lang").to_pylist(), utf8(batch.column("text"))
+        for lang in sorted(set(langs)):
+            yield lang, Words([text for text, other in zip(texts, langs) if other == lang], lang)
 
 
 def _is_in(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the hashes have their bit set in the table."""
-    bits = hashes >> HASH_SHIFT
+    bits = hashes >> np.uint64(HASH_SHIFT)
     return (table[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) != 0
 
 
-def _table_of(phrases: DataFrame) -> np.ndarray:
-    """The table of bits of the given ``lang, phrase``."""
+def _frequent_hashes(docs: DataFrame, min_count: int, lengths: range, proposed: np.ndarray) -> np.ndarray:
+    """The table of the phrases of some lengths whose hash occurs ``min_count`` times.
 
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [window_hashes(_word_hashes(words, lang), len(words))[0] >> HASH_SHIFT for lang, words in zip(
-                batch.column("lang").to_pylist(), (p.split(b" ") for p in utf8(batch.column("phrase"))))]
-            yield pa.record_batch([pa.array(found, pa.int64())], names=["bit"])
+    All words are counted, and longer phrases if both shorter ones are ``proposed``.
+    """
 
-    cells = phrases.select("lang", "phrase").mapInArrow(bits, "bit long").groupBy(F.shiftright("bit", 6).alias("cell"))
-    cells = cells.agg(F.expr("bit_or(shiftleft(1L, CAST(bit & 63 AS INT)))").alias("bits")).toArrow()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in _words(batches):
+            hashes, counted = words.hashes, np.ones(len(words.hashes), bool)
+            for length in range(1, lengths.stop):
+                if length > 1:
+                    known = counted & _is_in(proposed, hashes)
+                    hashes, whole = words.longer(hashes, length)
+                    counted = known[:-1] & known[1:] & whole
+                if length in lengths:
+                    found, n = np.unique(hashes[counted], return_counts=True)
+                    yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "n"])
+
+    frequent = docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(
+        F.col("n") >= min_count).select(F.shiftrightunsigned("hash", HASH_SHIFT).alias("bit"))
+    cells = frequent.groupBy(F.shiftright("bit", 6).alias("cell")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(bit & 63 AS INT)))").alias("bits")).toArrow()
     table = np.zeros(TABLE_BITS // 64, np.int64)
     table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return table.view(np.uint64)
 
 
-def _count(texts: list[bytes], lang: str, max_words: int, expected: np.ndarray, before: np.ndarray | None,
-           follow: bool) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """Phrases of some texts in one language, and how often each occurs; see ``_counted``."""
-    data, starts = joined(texts)
-    data = data.translate(LOWER)
-    found = runs(data, starts, b" \t" + BREAKS)
-    breaks = np.flatnonzero(np.frombuffer(data.translate(byte_set(BREAKS)), bool))
-    piece = np.searchsorted(breaks, found.starts)
-    vocabulary, word = found.values.dictionary.to_pylist(), found.values.indices.to_numpy().astype(np.int64)
-    if before is None:
-        yield [b"", *vocabulary], np.append(len(word), np.bincount(word, minlength=len(vocabulary)))
-    words = _word_hashes(vocabulary, lang)[word]
-    hashes, known = words, _is_in(expected, words)  # of the phrases of one length, by the place where they start
-    earlier = np.zeros(len(words), bool) if before is None else _is_in(before, words)
-    for length in range(2, max_words + 1):
-        counted = known[:-1] & known[1:] & (piece[: 1 - length] == piece[length - 1 :])
-        done = earlier[:-1] & earlier[1:]
-        new = counted & ~done
-        hashes = hashes[:-1] * WINDOW_FACTOR + words[length - 1 :]
-        known = counted & (_is_in(expected, hashes) | (new & follow))
-        earlier = done & _is_in(before, hashes) if before is not None else done[:]
-        at = np.flatnonzero(new)
-        phrase = word[at]
-        for i in range(1, length):
-            phrase = np.unique(phrase * len(vocabulary) + word[at + i], return_inverse=True)[1]
-        place = np.empty(phrase.max(initial=-1) + 1, np.int64)
-        place[phrase] = at
-        counts = np.bincount(phrase)
-        for i in range(0, len(place), BATCH):
-            parts = [map(vocabulary.__getitem__, word[place[i : i + BATCH] + k].tolist()) for k in range(length)]
-            yield list(map(b" ".join, zip(*parts))), counts[i : i + BATCH]
-
-
-def _counted(docs: DataFrame, min_count: int, max_words: int, expected: np.ndarray, before: np.ndarray | None = None,
-             follow: bool = False) -> DataFrame:
-    """One pass: ``lang, phrase, n`` of phrases that occur ``min_count`` times, written to a table.
-
-    A phrase is counted if both shorter phrases, without its first and without
-    its last word, are ``expected``, unless they were so ``before``, in an earlier
-    pass. With ``follow``, newly counted phrases are expected too, up to the full
-    length. The first pass, which has no ``before``, also counts all words, and
-    their total as the empty phrase.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 21):
-            langs, texts = batch.column("lang").to_pylist(), utf8(batch.column("text"))
-            for lang in sorted(set(langs)):
-                chosen = [text for text, other in zip(texts, langs) if other == lang]
-                for phrases, counts in _count(chosen, lang, max_words, expected, before, follow):
-                    yield pa.record_batch([pa.repeat(lang, len(phrases)), pa.array(phrases, pa.binary()),
-                                           pa.array(counts, pa.int64())], names=["lang", "phrase", "n"])
-
-    counts = docs.mapInArrow(count, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(
-        F.sum("n").alias("n"))
-    counts = counts.withColumn("phrase", F.col("phrase").cast("string"))
-    return cut_lineage(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrases")
-
-
 def frequent_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, sample_part: int = 8) -> DataFrame:
     """How often each frequent phrase occurs in its language, as ``lang, phrase, n``.
 
@@ -141,16 +132,29 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, s
     docs = docs.select("doc_id", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"),
                        F.explode(F.split("text", "\n")).alias("text"))
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(sample_part)) == 0)
-    before, proposed = None, np.zeros(TABLE_BITS // 64, np.uint64)
-    for _ in range(1, max_words):  # one more word at a time
-        found = _counted(sample, max(2, min_count // (2 * sample_part)), max_words, proposed, before)
-        before, proposed = proposed, proposed | _table_of(found)
-
-    found = _counted(docs, min_count, max_words, proposed)
-    table = proposed | _table_of(found.where(F.size(F.split("phrase", " ")) < max_words))
-    if (table == proposed).all():
-        return found
-    return found.union(_counted(docs, min_count, max_words, table, proposed, follow=True))
+    proposed = np.zeros(TABLE_BITS // 64, np.uint64)
+    for length in range(1, max_words):
+        proposed |= _frequent_hashes(
+            sample, max(2, min_count // (2 * sample_part)), range(length, length + 1), proposed)
+    frequent = _frequent_hashes(docs, min_count, range(1, max_words + 1), proposed)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in _words(batches):
+            hashes, chosen, known = words.hashes, _is_in(frequent, words.hashes), _is_in(proposed, words.hashes)
+            found = [([b""], np.array([len(hashes)])), *words.phrases(np.flatnonzero(chosen), 1)]
+            for length in range(2, max_words + 1):
+                hashes, whole = words.longer(hashes, length)
+                counted = known[:-1] & known[1:]  # by the pass before; others were missed
+                chosen = chosen[:-1] & chosen[1:] & whole & (_is_in(frequent, hashes) | ~counted)
+                known = counted & _is_in(proposed, hashes)
+                found += words.phrases(np.flatnonzero(chosen), length)
+            for phrases, n in found:
+                yield pa.record_batch([pa.repeat(lang, len(phrases)), pa.array(phrases, pa.binary()),
+                                       pa.array(n, pa.int64())], names=["lang", "phrase", "n"])
+
+    counts = docs.mapInArrow(count, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(
+        F.sum("n").alias("n")).withColumn("phrase", F.col("phrase").cast("string"))
+    return counts.where((F.col("n") >= min_count) | (F.col("phrase") == ""))
 
 
 def _part(words: Column, start: Column | int, length: Column) -> Column:
