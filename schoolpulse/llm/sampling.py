@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents, on which the classifiers are trained."""
+"""Labelled documents in bounded number, on which the classifiers are trained."""
 
 from __future__ import annotations
 
