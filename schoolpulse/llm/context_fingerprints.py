@@ -2,8 +2,10 @@
 
 A rolling hash of the last few bytes decides where a chunk ends, so boundaries
 depend on the text nearby and not on its position: an edit changes the chunks it
-touches and leaves the others. Each chunk gives one character of the signature.
-The block size, the mean length of a chunk, follows the length of the text. A
+touches and leaves the others. Each different chunk gives one character of the
+signature, at its first place, so the lines of a log or table that repeat count once.
+The block size, the mean length of a chunk, follows the length of the text, and is
+smaller where a text has few different chunks and larger where it has many. A
 fingerprint holds the signatures for its block size and for twice that, so that
 texts whose lengths differ by a factor of up to two or so can be compared.
 """
@@ -25,7 +27,7 @@ ALPHABET = string.ascii_letters + string.digits + "+/"
 #: Bytes that decide on a boundary.
 CONTEXT = 7
 SMALLEST_BLOCK = 3
-#: Chunks of a text at its block size: at most this many on average, and at most twice as many in any case.
+#: Different chunks of a text at its block size: half as many to twice as many, if the text has them.
 CHUNKS = 64
 #: Signatures that share no run of so many characters are taken as unrelated.
 COMMON_RUN = 4
@@ -53,10 +55,10 @@ def _boundaries(text: bytes, block: int) -> tuple[list[int], list[int]]:
 
 
 def _signature(text: bytes, ends: list[int]) -> str:
-    ends = ends[: 2 * CHUNKS - 1]
     if text and (not ends or ends[-1] < len(text)):
         ends = [*ends, len(text)]
-    return "".join(ALPHABET[xxhash.xxh3_64_intdigest(text[a:b]) % 64] for a, b in zip([0, *ends], ends))
+    chunks = dict.fromkeys(xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip([0, *ends], ends))
+    return "".join(ALPHABET[chunk % 64] for chunk in chunks)
 
 
 def fingerprint(text: bytes) -> str:
@@ -64,8 +66,14 @@ def fingerprint(text: bytes) -> str:
     block = SMALLEST_BLOCK
     while block * CHUNKS < len(text):
         block *= 2
-    ends, wide = _boundaries(text, block)
-    return f"{block}:{_signature(text, ends)}:{_signature(text, wide)}"
+    narrow, wide = (_signature(text, ends) for ends in _boundaries(text, block))
+    while len(narrow) < CHUNKS // 2 and block > SMALLEST_BLOCK:
+        block //= 2
+        narrow, wide = _signature(text, _boundaries(text, block)[0]), narrow
+    while len(narrow) > 2 * CHUNKS:
+        block *= 2
+        narrow, wide = wide, _signature(text, _boundaries(text, block)[1])
+    return f"{block}:{narrow}:{wide}"
 
 
 def _alike(a: str, b: str) -> float:

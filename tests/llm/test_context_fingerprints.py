@@ -45,6 +45,18 @@ def test_long_texts_are_read_whole():
     assert len(fingerprint(b"from " * 100000)) < 300
 
 
+def test_repeated_lines():
+    """A small edit leaves a text of repeated lines alike; another second half doesn't."""
+    for seed, lines in enumerate((1, 3, 40)):
+        line = "".join(prose(100 * seed + i, 12) + "\n" for i in range(lines)).encode()
+        text = line * (20000 // lines)
+        for place in (0, len(text) // 3, len(text)):
+            edited = text[:place] + b"a new remark\n" + text[place:]
+            assert likeness(fingerprint(text), fingerprint(edited)) > 0.8
+        other = text[: len(text) // 2] + prose(seed + 60, len(text) // 12).encode()
+        assert likeness(fingerprint(text), fingerprint(other)) < 0.5
+
+
 def test_table(spark):
     docs = documents(spark, [None, "", "same text", "same text", prose(3, 500)]).withColumn("other", F.reverse("text"))
     out = fingerprint_texts(docs, {"text": "a", "other": "b"})
