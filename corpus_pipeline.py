@@ -15,11 +15,18 @@ from schoolpulse.llm import decontamination, jobs, language_id, sentencepiece_co
 from schoolpulse.operators.components import cut_lineage
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, dict[str, str]]:
+    """Rename all columns but those used, so that an operator's results can't replace them; also how to undo it."""
+    names = {f"kept {c}": c for c in docs.columns if c not in used}
+    return docs.withColumnsRenamed({c: new for new, c in names.items()}), names
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language, which are null or have no letter; fill in languages that aren't stated."""
-    found = language_id.predict_languages(docs, jobs.language_model(docs))
+    texts, names = set_aside(docs, "doc_id", "text", "lang")
+    found = language_id.predict_languages(texts, jobs.language_model(docs))
     found = found.where(F.col("lang_pred") != language_id.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score").withColumnsRenamed(names)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,9 +36,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 20 words that an earlier document has; documents of which nothing is left go."""
-    cut = substring_dedup.remove_repeated_passages(docs, passage_words=20)
+    texts, names = set_aside(docs, "doc_id", "text")
+    cut = substring_dedup.remove_repeated_passages(texts, passage_words=20)
     cut = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return cut.drop("n_words", "n_removed").withColumnsRenamed(names).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
