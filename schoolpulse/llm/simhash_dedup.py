@@ -14,6 +14,10 @@ within ``r`` steps; fingerprints that meet in a cell are compared bit by bit.
 
 Equal fingerprints are merged before the join, so groups of copies of any size
 cost one row. Documents are grouped by the connected components of the links.
+
+All joins are sort-merge joins. Fingerprints take little space in a file, but a
+fingerprint is in dozens of cells, so a broadcast that the file's size suggests
+would fill the driver's memory.
 """
 
 from __future__ import annotations
@@ -92,7 +96,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int, segments: int = 16) ->
         nearby_cells(F.col("fingerprint"), segments, (max_bits + 1) // 2)).alias("cell"))
     a, b = cells.withColumnRenamed("fingerprint", "a"), cells.withColumnRenamed("fingerprint", "b")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return a.join(b, "cell").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    return a.join(b.hint("merge"), "cell").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -109,10 +113,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     links = linked_fingerprints(prints, max_bits)
     edges = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("key"))
     groups = connected_components(edges).withColumnRenamed("node", "fingerprint")
-    named = prints.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    named = prints.join(groups.hint("merge"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(first, "component").select("fingerprint", "component_id")
-    return signed.join(named, "fingerprint").select(
+    named = named.join(first.hint("merge"), "component").select("fingerprint", "component_id")
+    return signed.join(named.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -124,4 +128,4 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     """
     others = near_duplicates(docs, shingle_words, max_bits).where(F.col("doc_id") != F.col("component_id"))
     others = others.select(F.col("doc_id").alias("other_id")).distinct()
-    return docs.join(others, docs["doc_id"] == others["other_id"], "left_anti")
+    return docs.join(others.hint("merge"), docs["doc_id"] == others["other_id"], "left_anti")

@@ -1,20 +1,22 @@
 """Connected components over record links, for identity resolution.
 
 Records are linked through shared keys (a normalized user ID, an e-mail
-address, a local student ID). Components are found by min-label propagation
-on the bipartite record-key graph: every key takes the smallest label of its
-records, every record the smallest label of its keys, and labels then jump to
-their own label's label (pointer jumping), which shortens long chains. Each
-round is a few joins and aggregates. Labels only ever fall, so the rounds end by
-themselves, when no label changes. The lineage is cut after every round so long
-runs stay cheap to plan and recover.
+address, a local student ID). Records get numbers, and the records of a key are
+linked to one of them. Then the graph is contracted: every record joins the first
+of its neighbours in a random order, links are moved to the records that were
+joined, and links within one record go. Each round leaves a fraction of the
+records, so all rounds together cost little more than the first, and long chains
+take few of them. The rounds end by themselves, when no link is left.
+
+All joins are sort-merge joins: records and links can be many while their files
+are small, and a broadcast would hold them whole in memory.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolpulse.sources.publish import work_root
@@ -39,17 +41,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
     that appears in ``edges``.
     """
     edges = cut_lineage(edges.select("node", "key").distinct(), "components")
-    links = edges.where(F.col("key").isNotNull())
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    while True:
-        key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        via_keys = links.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("nlabel"))
-        step = labels.join(via_keys, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-        parent = step.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        step = step.join(parent, step["label"] == parent["p_node"], "left").select(
-            "node", "old", F.least("label", F.coalesce("p_label", "label")).alias("label"))
-        step = cut_lineage(step, "components")
-        labels = step.select("node", "label")
-        if step.where(F.col("label") != F.col("old")).isEmpty():
-            return labels.withColumnRenamed("label", "component")
+    nodes = cut_lineage(edges.select("node").distinct().withColumn("id", F.monotonically_increasing_id()), "components")
+    keyed = cut_lineage(edges.where(F.col("key").isNotNull()).join(nodes.hint("merge"), "node").select("id", "key"), "components")
+    hubs = keyed.groupBy("key").agg(F.min("id").alias("hub"))
+    links = keyed.join(hubs.hint("merge"), "key").where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    links = cut_lineage(links.distinct(), "components")
+    rounds = []
+    while not links.isEmpty():
+        rounds.append(cut_lineage(_first_neighbours(links, len(rounds)), "components"))
+        links = cut_lineage(_contracted(links, rounds[-1]), "components")
+    labelled = nodes.withColumn("group", F.col("id"))
+    if rounds:
+        found = rounds.pop()
+        while rounds:
+            found = _followed(rounds.pop(), "head", found)
+        labelled = _followed(labelled, "group", found)
+    labelled = cut_lineage(labelled.select("node", "group"), "components")
+    smallest = labelled.groupBy("group").agg(F.min("node").alias("component"))
+    return labelled.join(smallest.hint("merge"), "group").select("node", "component")
+
+
+def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """``id, head``: of each linked record and its neighbours, the first in an order that ``seed`` shuffles."""
+    def place(record: str) -> Column:
+        return F.xxhash64(record, F.lit(seed))
+
+    both = links.union(links.select("b", "a")).toDF("id", "other")
+    first = both.groupBy("id").agg(F.min_by("other", place("other")).alias("head"))
+    return first.withColumn("head", F.when(place("id") < place("head"), F.col("id")).otherwise(F.col("head")))
+
+
+def _contracted(links: DataFrame, heads: DataFrame) -> DataFrame:
+    """The links between different heads."""
+    for end in ("a", "b"):
+        links = links.join(heads.withColumnRenamed("id", end).hint("merge"), end).drop(end).withColumnRenamed("head", f"{end}_head")
+    return links.where("a_head != b_head").select(
+        F.least("a_head", "b_head").alias("a"), F.greatest("a_head", "b_head").alias("b")).distinct()
+
+
+def _followed(labels: DataFrame, column: str, heads: DataFrame) -> DataFrame:
+    """``labels`` with the head of each value of ``column`` in its place, where it has one."""
+    heads = heads.select(F.col("id").alias("from"), F.col("head").alias("to"))
+    return labels.join(heads.hint("merge"), F.col(column) == F.col("from"), "left").withColumn(
+        column, F.coalesce("to", column)).drop("from", "to")
