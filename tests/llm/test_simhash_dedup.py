@@ -14,6 +14,10 @@ from schoolpulse.llm.simhash_dedup import (
 from tests.llm.frames import documents, prose
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def plain_simhash(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     runs = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
@@ -67,3 +71,17 @@ def test_one_of_each_group_stays(spark):
     assert out.columns == docs.columns
     assert Counter(r["text"] for r in out.collect()) == Counter(["A b c d", "a b c d", "x y z", "q"])
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_stored_fingerprints_are_never_broadcast(spark, tmp_path):
+    """Their file is small, but the cells that they are listed in are dozens of times as many rows."""
+    spark.range(2000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(str(tmp_path / "prints"))
+    links = linked_fingerprints(spark.read.parquet(str(tmp_path / "prints")), max_bits=2)
+    assert links.count() == 0
+    assert "SortMergeJoin" in plan_of(links) and "Broadcast" not in plan_of(links)
+
+
+def test_documents_to_drop_are_never_broadcast(spark):
+    kept = keep_one_of_each(documents(spark, [(1, "a b c d"), (2, "a b c d"), (3, "e f g h")]))
+    assert {r["doc_id"] for r in kept.collect()} == {1, 3}
+    assert "Broadcast" not in plan_of(kept)
