@@ -135,9 +135,13 @@ def build_withdrawal_code_summary(t: SchoolTables) -> DataFrame:
 
 
 def build_orphan_withdrawals(t: SchoolTables) -> DataFrame:
-    """Withdrawal rows whose student appears nowhere in the enrollment report."""
+    """Withdrawal rows whose student appears nowhere in the enrollment report.
+
+    The report's IDs take little space in its file, so they would be broadcast,
+    and each task would hold them all; a sort-merge join holds a part of them.
+    """
     ids = t.student_report.select(F.col("student_id").alias("r_student_id"))
-    return t.withdrawals.join(ids, t.withdrawals.student_id == ids.r_student_id, "left_anti")
+    return t.withdrawals.join(ids.hint("merge"), t.withdrawals.student_id == ids.r_student_id, "left_anti")
 
 
 def build_withdrawal_fanout(t: SchoolTables) -> DataFrame:

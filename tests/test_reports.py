@@ -105,3 +105,8 @@ def test_view_refresh_is_repeatable(spark, sf001):
     views = {t.name for t in spark.catalog.listTables() if t.isTemporary}
     assert {"growth_dashboard", "student_demographics", "student_enrollments"} <= views
     assert spark.table("student_demographics").count() == first[1][2]
+
+
+def test_orphan_withdrawals_broadcast_no_report_ids(spark, sf001):
+    plan = reports.build_orphan_withdrawals(SchoolTables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
