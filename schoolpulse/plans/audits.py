@@ -176,9 +176,13 @@ def build_late_attempts(t: SchoolTables, windows: TestWindows = TestWindows()) -
 
 
 def build_repeated_attempts(t: SchoolTables) -> DataFrame:
-    """Exact repeats in the attempt table, with how often each occurs."""
+    """Exact repeats in the attempt table, with how often each occurs.
+
+    Nearly all rows differ, and a piece of the file can hold many millions, so
+    rows are dealt to tasks of moderate size before they are counted.
+    """
     return (
-        t.assessments.groupBy(*ASSESSMENT_COLUMNS)
+        t.assessments.hint("rebalance").groupBy(*ASSESSMENT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

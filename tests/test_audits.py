@@ -128,3 +128,9 @@ def test_overlapping_pairs_on_a_long_chain_of_one_key(spark):
                 break
             expected.add((a[1], a[2], b[1], b[2]))
     assert got == expected and len(expected) < 2100
+
+
+def test_attempts_are_dealt_to_tasks_before_repeats_are_counted(spark, sf001):
+    plan = audits.build_repeated_attempts(SchoolTables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    dealt = plan.index("REBALANCE_PARTITIONS")
+    assert dealt > plan.rindex("HashAggregate")
