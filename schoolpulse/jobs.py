@@ -41,15 +41,15 @@ def _run_folder(spark: SparkSession, job: str) -> str:
 
 
 def _set_aside(checked: DataFrame, folder: str) -> DataFrame:
-    """Write rows with and without ``reasons`` apart, in one pass; return those with reasons.
+    """Write rows with and without ``reasons`` apart; return those with reasons.
 
     They lie in ``outcome=quarantine`` and ``outcome=passing`` below ``folder``.
+    Each is written by itself: one partitioned write would sort all rows of a task.
     """
-    outcome = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("passing"))
-    marked = checked.withColumn("outcome", outcome)
-    marked.write.partitionBy("outcome").parquet(folder)
-    written = checked.sparkSession.read.schema(marked.schema).parquet(folder)
-    return written.where(F.col("outcome") == "quarantine").drop("outcome")
+    unfit = F.size("reasons") > 0
+    checked.where(unfit).write.parquet(f"{folder}/outcome=quarantine")
+    checked.where(~unfit).write.parquet(f"{folder}/outcome=passing")
+    return checked.sparkSession.read.schema(checked.schema).parquet(f"{folder}/outcome=quarantine")
 
 
 # --- growth dashboard ---------------------------------------------------------------------

@@ -134,3 +134,12 @@ def test_attempts_are_dealt_to_tasks_before_repeats_are_counted(spark, sf001):
     plan = audits.build_repeated_attempts(SchoolTables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     dealt = plan.index("REBALANCE_PARTITIONS")
     assert dealt > plan.rindex("HashAggregate")
+
+
+def test_fit_and_unfit_rows_are_written_apart(spark, tmp_path):
+    """Both outputs are there, even if no row is fit."""
+    from schoolpulse.jobs import _set_aside
+
+    checked = spark.createDataFrame([(1, ["no_score"]), (1, ["no_score"]), (2, ["no_error"])], "id int, reasons array<string>")
+    assert sorted(r["id"] for r in _set_aside(checked, str(tmp_path / "out")).collect()) == [1, 1, 2]
+    assert spark.read.schema(checked.schema).parquet(str(tmp_path / "out" / "outcome=passing")).count() == 0
