@@ -73,7 +73,7 @@ def build_growth_by_school_year(
     values = [name for name, _ in BEST_ATTEMPT_ORDER if name != "grade_level_id"]
     attempts = discipline_exclusion(t.assessments, cfg.excluded_disciplines).join(terms, "term_name").select(
         F.col("student_id").alias("sis_student_id"), "school_year", "season", F.col("discipline").alias("subject"), *values
-    ).distinct()
+    )  # repeats stay: they can't change which attempt is best, and dropping them would shuffle all attempts once more
     eligible = students.join(attempts, keys).where(test_suits_grade(F.col("grade_level_id"), F.col("test_name"), cfg))
     best = best_per_group_and_class(eligible, ["school_year", "student_id", "subject"], "season",
                                     {season: season for season in SEASONS}, BEST_ATTEMPT_ORDER)

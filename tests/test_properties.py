@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from schoolpulse import jobs
 from schoolpulse.operators.frames import dedup_keep_first, dedup_keep_last, union_exports
 from schoolpulse.plans import growth, reports
+from schoolpulse.plans.school_years import build_growth_by_school_year
 from schoolpulse.sources.tables import SchoolTables
 
 LINES = st.lists(
@@ -92,3 +95,9 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
         lines = {ln.split(":", 1)[0]: ln.split(":", 1)[1] for ln in block.splitlines() if ":" in ln}
         assert "term_name" in lines["PushedFilters"] and "discipline" in lines["PushedFilters"]
         assert "test_date" not in lines["ReadSchema"] and "rit_score" in lines["ReadSchema"]
+
+
+def test_growth_by_school_year_shuffles_attempts_by_student_only(spark, sf001):
+    """Dropping repeated attempts would shuffle all of them by all of their columns."""
+    plan = build_growth_by_school_year(SchoolTables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" in plan and not re.search(r"hashpartitioning\([^)]*rit_score", plan)
