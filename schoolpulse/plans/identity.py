@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from schoolpulse.config import MISSING_TOKENS
 from schoolpulse.functions.columns import email_well_formed
-from schoolpulse.operators.components import connected_components
+from schoolpulse.operators.components import connected_components, cut_lineage
 from schoolpulse.sources.tables import SchoolTables
 
 
@@ -99,9 +99,12 @@ def build_student_identity(t: SchoolTables) -> DataFrame:
         .unionByName(records.select("node", F.concat(F.lit("lid:"), F.col("lid")).alias("key")))
         .unionByName(records.select("node", F.concat(F.lit("fleid:"), F.col("fleid")).alias("key")))
     )
-    comp = connected_components(edges)
-    sis_of = records.where(F.col("sis").isNotNull()).join(comp, "node").groupBy("component").agg(
-        F.array_sort(F.collect_set(F.col("sis").cast("long"))).alias("sis_student_ids")
+    comp = cut_lineage(connected_components(edges.where("key IS NOT NULL").unionByName(
+        records.where(F.coalesce("sis", "lid", "fleid").isNull()).select("node", F.lit(None).cast("string").alias("key")))),
+        "identities")
+    # Every surrogate key that links anything has a row of the student table in its group.
+    sis_of = comp.where(F.col("node").startswith("students|")).groupBy("component").agg(
+        F.array_sort(F.collect_set(F.substring_index("node", "|", -1).cast("long"))).alias("sis_student_ids")
     )
     return comp.join(sis_of, "component", "left").select(
         F.split(F.col("node"), r"\|", 2)[0].alias("source"),
