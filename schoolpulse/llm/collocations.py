@@ -41,6 +41,8 @@ UNKNOWN = "und"
 TABLE_BITS = 1 << 25
 #: Cuts a hash to the number of its bit.
 HASH_SHIFT = 65 - TABLE_BITS.bit_length()
+#: The part of a hash that is counted. The other bits are zero, so that compressed shuffle files are smaller.
+COUNTED_BITS = np.uint64((1 << 40) - 1 << 24)
 #: Phrases that a task writes out at once.
 BATCH = 1 << 16
 
@@ -108,7 +110,7 @@ def _frequent_hashes(docs: DataFrame, min_count: int, lengths: range, proposed:
                     hashes, whole = words.longer(hashes, length)
                     counted = known[:-1] & known[1:] & whole
                 if length in lengths:
-                    found, n = np.unique(hashes[counted], return_counts=True)
+                    found, n = np.unique(hashes[counted] & COUNTED_BITS, return_counts=True)
                     yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
     frequent = docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(

@@ -6,8 +6,10 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from schoolpulse.llm import collocations as module
 from schoolpulse.llm.collocations import collocations, frequent_phrases
 from tests.llm.frames import documents, prose
 
@@ -74,5 +76,13 @@ def test_counts_of_frequent_phrases(spark):
                    "a b c": 4, "b c d": 4, "c d e": 4}
 
 
+def test_short_hashes(spark, monkeypatch):
+    """Five bytes of a hash are shuffled; the result is the same if they are no more than the table's bits."""
+    assert int(module.COUNTED_BITS).bit_count() == 40
+    monkeypatch.setattr(module, "COUNTED_BITS", np.uint64(2**64 - (1 << module.HASH_SHIFT)))
+    docs = documents(spark, [prose(i, 3000, 200) for i in range(4)])
+    assert sorted(map(tuple, collocations(docs, min_count=5).collect())) == expected(rows_of(docs), 5)
+
+
 def test_empty_table(spark):
     assert collocations(documents(spark, [])).count() == 0
