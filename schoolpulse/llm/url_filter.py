@@ -3,11 +3,10 @@
 :func:`apply_host_rules` applies a short list of block and allow rules.
 :func:`mine_block_rules` finds words and combinations of URL words that mark
 unwanted pages: those that enough unwanted pages hold, and whose presence predicts
-the label with sufficient confidence and more often than chance. Single words and
-pairs are counted; longer combinations come from FP-growth over the labelled URLs,
-with the label as one more item. :func:`match_block_rules`
-finds the URLs that hold all words of some combination through an inverted
-index, in which each rule is listed under its rarest word.
+the label with sufficient confidence and more often than chance. Words are counted
+first, then pairs, and so on, as long as another word can make a better rule.
+:func:`match_block_rules` finds the URLs that hold all words of some combination
+through an inverted index, in which each rule is listed under its rarest word.
 
 Everything runs as DataFrame operations inside the JVM.
 """
@@ -16,15 +15,11 @@ from __future__ import annotations
 
 import string
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolpulse.operators.components import cut_lineage
 
-#: The item that stands for an unwanted page in the mined transactions; no URL word holds a space.
-UNWANTED = "unwanted page"
-
 
 def url_host(url: Column) -> Column:
     """The host: after the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z in lower case."""
@@ -62,8 +57,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def mine_block_rules(labelled: DataFrame, min_pages: int = 2, min_confidence: float = 0.6, min_lift: float = 1.5,
-                     mined_words: int = 8) -> DataFrame:
+def mine_block_rules(labelled: DataFrame, min_pages: int = 2, min_confidence: float = 0.6, min_lift: float = 1.5) -> DataFrame:
     """Words and combinations of URL words that mark unwanted pages.
 
     ``labelled`` has ``words`` (distinct words per URL) and ``unwanted``
@@ -71,10 +65,11 @@ def mine_block_rules(labelled: DataFrame, min_pages: int = 2, min_confidence: fl
     of them) and ``confidence``. No labelled row gives no rule.
 
     A rule needs ``min_pages`` unwanted pages, however large the table. A word
-    that is a rule alone is in no combination. All pairs of the other words are
-    counted. Longer combinations are sought among the ``mined_words`` words of
-    each URL that are most frequent in unwanted pages, so that pages which share
-    many words don't give a rule for every subset of them.
+    that is a rule alone is in no combination. A combination is left out if some
+    of its words are on the same pages as all of them, or on unwanted pages only:
+    the rule of fewer words finds the same URLs and more, with no less
+    confidence. So pages that share many words don't give a rule for every
+    subset of them, and no URL is judged otherwise than by all combinations.
     """
     unwanted = F.coalesce("unwanted", F.lit(False))
     sets = cut_lineage(labelled.where(F.col("words").isNotNull()).groupBy("words").agg(
@@ -89,44 +84,41 @@ def mine_block_rules(labelled: DataFrame, min_pages: int = 2, min_confidence: fl
     words = cut_lineage(
         sets.select(F.explode("words").alias("word"), "n", "bad").groupBy("word").agg(
             F.sum("n").alias("n"), F.sum("bad").alias("bad")).where(F.col("bad") >= min_pages), "url_rules")
-    single = words.where(telling).select(F.array("word").alias("words"), F.col("word").alias("anchor"),
-                                         confidence.alias("confidence"))
-    others = words.where(~telling).select("word", F.struct((-confidence).alias("order"), F.col("n").alias("pages"), "word").alias("item"))
-    sets = cut_lineage(
-        sets.withColumn("word", F.explode("words")).join(others, "word").groupBy("words", "n", "bad")
-        .agg(F.array_sort(F.collect_list("item")).alias("items")).select("items", "n", "bad"), "url_rules")
-
-    pairs = (sets.select("n", "bad", "items", F.posexplode("items").alias("place", "first"))
-             .select("n", "bad", "first", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("second"))
-             .groupBy("first", "second").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).where(telling))
-    rarest = F.when(F.col("first.pages") <= F.col("second.pages"), F.col("first.word")).otherwise(F.col("second.word"))
-    pairs = pairs.select(F.array_sort(F.array("first.word", "second.word")).alias("words"), rarest.alias("anchor"),
-                         confidence.alias("confidence"))
-
-    likelier = F.filter("items", lambda item: item["order"] < -bad / total)
-    chosen = sets.select(F.slice(likelier, 1, mined_words)["word"].alias("words"), "n", "bad")
-    # Half a page less, so that rounding can't ask for one page more.
-    longer = _combinations(chosen, (min_pages - 0.5) / total, total, min_confidence, min_lift * bad / total)
-    return cut_lineage(single.union(pairs).union(longer), "url_rules")
-
-
-def _combinations(sets: DataFrame, min_support: float, total: int, *min_confidence: float) -> DataFrame:
-    """The rules of three or more words that FP-growth finds."""
-    kinds = F.array(F.struct(F.col("bad").alias("times"), F.array(F.lit(UNWANTED)).alias("label")),
-                    F.struct((F.col("n") - F.col("bad")).alias("times"), F.array().cast("array<string>").alias("label")))
-    pages = sets.where(F.size("words") > 2).select("words", F.inline(kinds)).where("times > 0").select(
-        F.concat("words", "label").alias("items"), F.explode(F.sequence(F.lit(1), "times")).alias("page"))
-    n = pages.count()
-    if not n:
-        return sets.select("words", F.lit("").alias("anchor"), F.lit(0.0).alias("confidence")).limit(0)
-    model = FPGrowth(itemsCol="items", minSupport=min_support * total / n, minConfidence=max(min_confidence)).fit(pages)
-    rules = model.associationRules.where(
-        (F.element_at("consequent", 1) == UNWANTED) & (F.size("antecedent") > 2)
-    ).select(F.array_sort("antecedent").alias("words"), "confidence")
-    counts = model.freqItemsets.where(F.size("items") == 1).select(F.element_at("items", 1).alias("word"), "freq")
-    return (rules.withColumn("word", F.explode("words")).join(counts, "word")
-            .groupBy("words", "confidence").agg(F.min_by("word", F.struct("freq", "word")).alias("anchor"))
-            .select("words", "anchor", "confidence"))
+    found = words.where(telling).select(F.array("word").alias("held"), "n", "bad")
+    others = words.where(~telling).select("word", F.struct(F.col("n").alias("pages"), "word").alias("item"))
+    rarest_first = F.array_sort(F.collect_list("item"))["word"]
+    sets = sets.withColumn("word", F.explode("words")).join(others, "word").groupBy("words", "n", "bad").agg(
+        rarest_first.alias("rest"))
+
+    # Each round adds a word to the combinations that can still become better rules.
+    grown = cut_lineage(_one_word_longer(sets.select(F.array().cast("array<string>").alias("held"), "rest", "n", "bad")), "url_rules")
+    shorter = others.select(F.array("word").alias("held"), F.col("item.pages").alias("pages"))
+    while not shorter.isEmpty():
+        longer = _one_word_longer(grown)
+        counted = longer.groupBy("held").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).where(F.col("bad") >= min_pages)
+        counted = cut_lineage(_rarer_than_parts(counted, shorter), "url_rules")
+        found = found.union(counted.where(telling))
+        shorter = counted.where("n > bad").select("held", F.col("n").alias("pages"))
+        grown = cut_lineage(longer.where(F.size("rest") > 0).join(shorter, "held", "left_semi"), "url_rules")
+    return cut_lineage(found.select(F.array_sort("held").alias("words"), F.col("held")[0].alias("anchor"),
+                                    confidence.alias("confidence")), "url_rules")
+
+
+def _one_word_longer(grown: DataFrame) -> DataFrame:
+    """Each combination ``held`` with each word of ``rest`` added, and the words after that one as the new ``rest``."""
+    return grown.select("held", "rest", "n", "bad", F.posexplode("rest").alias("place", "word")).select(
+        F.concat("held", F.array("word")).alias("held"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"), "n", "bad")
+
+
+def _rarer_than_parts(counted: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The combinations that are in ``shorter`` without any one of their words, and there on more pages each time."""
+    parts = F.transform("held", lambda _, i: F.concat(
+        F.slice("held", F.lit(1), i), F.slice("held", i + 2, F.size("held"))))
+    return (counted.select("held", "n", "bad", F.explode(parts).alias("part"))
+            .join(shorter.withColumnRenamed("held", "part"), "part").groupBy("held", "n", "bad")
+            .agg(F.count("*").alias("parts"), F.min("pages").alias("pages"))
+            .where((F.col("parts") == F.size("held")) & (F.col("n") < F.col("pages"))).select("held", "n", "bad"))
 
 
 def match_block_rules(word_sets: DataFrame, rules: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
-from schoolpulse.llm.url_filter import filter_urls, mine_block_rules
+from schoolpulse.llm.url_filter import filter_urls, match_block_rules, mine_block_rules
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 CASES = [
@@ -76,6 +77,30 @@ def test_all_pairs(spark):
     assert pairs and {r for r in rules if len(r) < 3} == pairs | {(w,) for w in single}
 
 
+def test_combinations_of_all_sizes(spark):
+    """The best confidence for every URL is that of brute force over all subsets, wherever their words rank."""
+    rng = random.Random(5)
+    urls = [frozenset(rng.sample([f"w{i}" for i in range(13)], 10)) for _ in range(120)]
+    unwanted = [{"w1", "w4", "w7"} <= u and not {"w2", "w5"} <= u or rng.random() < 0.1 for u in urls]
+    sizes, limit = [], max(0.6, 1.5 * sum(unwanted) / len(urls))
+
+    def best(url):
+        found = {}
+        for size in range(1, len(url) + 1):
+            for words in combinations(sorted(url), size):
+                labels = [bad for other, bad in zip(urls, unwanted) if other.issuperset(words)]
+                if sum(labels) >= 4 and sum(labels) / len(labels) >= limit:
+                    found.setdefault(sum(labels) / len(labels), size)
+        sizes.append(found[max(found)] if found else 0)
+        return max(found, default=None)
+
+    labelled = spark.createDataFrame([(sorted(u), bad) for u, bad in zip(urls, unwanted)], "words array<string>, unwanted boolean")
+    out = match_block_rules(labelled, mine_block_rules(labelled, min_pages=4)).collect()
+    want = {tuple(sorted(u)): best(u) for u in set(urls[:40])}
+    got = {tuple(r["words"]): r["confidence"] for r in out}
+    assert {u: got.get(u) for u in want} == want and max(sizes) > 3
+
+
 def test_unwanted_pages_with_many_common_words(spark):
     """Two pages share 30 words, which other pages hold too, so no word is a rule alone; subsets aren't listed."""
     shared = [f"word{i}" for i in range(30)]
