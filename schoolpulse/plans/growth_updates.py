@@ -23,9 +23,18 @@ STUDENT_COLUMNS = {
 
 
 def changed_keys(before: DataFrame, after: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """The values of the first column whose rows were added, removed or changed, repeats counted."""
+    """The values of the first column whose rows were added, removed or changed, repeats counted.
+
+    Each value's rows are compared by the sums of their 64-bit hashes, so that no
+    whole rows are shuffled. A change goes unseen with a chance of 1 in 2^64.
+    """
     both = before.select(*columns, F.lit(-1).alias("_change")).union(after.select(*columns, F.lit(1)))
-    return both.groupBy(*columns).agg(F.sum("_change").alias("_change")).where("_change != 0").select(columns[0]).distinct()
+    # Hashes skip nulls, so where those are is hashed too. Sums of halves can't overflow.
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    halves = F.shiftrightunsigned(row, 32), row.bitwiseAND(F.lit(0xFFFFFFFF))
+    high, low = (F.sum(F.col("_change") * half) for half in halves)
+    return both.groupBy(columns[0]).agg(high.alias("_high"), low.alias("_low")).where(
+        "_high != 0 OR _low != 0").select(columns[0])
 
 
 def with_shared_test_ids(students: DataFrame, attempts: DataFrame) -> DataFrame:
