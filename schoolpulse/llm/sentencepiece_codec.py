@@ -16,6 +16,8 @@ from __future__ import annotations
 import functools
 import re
 import struct
+import sys
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,8 +33,8 @@ from schoolpulse.llm.texts import slices
 #: How pieces write a space.
 SPACE = "▁"
 WORD = re.compile(r" *[^ ]+| +")
-#: Words whose pieces a task remembers at most; then it starts anew.
-REMEMBERED_WORDS = 1_000_000
+#: Bytes of words and their pieces that a task remembers; then it starts anew.
+REMEMBERED_BYTES = 1 << 25
 
 
 class CharacterMap:
@@ -82,6 +84,7 @@ class Codec:
         self.lengths = np.array([1 if p.type == kinds.BYTE else len(p.piece.replace(SPACE, " ").encode())
                                  for p in proto.pieces], np.int64)
         self.words: dict[str, bytes] = {}
+        self.remembered_bytes = 0
 
     def normalise(self, text: str) -> tuple[str, np.ndarray | None]:
         """The normalised text, and the source byte of each of its bytes and of its end.
@@ -119,11 +122,13 @@ class Codec:
         """The ids of a text's pieces and the end id, and the source byte at which each starts."""
         plain, origin = self.normalise(text)
         words = WORD.findall(plain) if self.by_word else [plain]
-        if len(self.words) > REMEMBERED_WORDS:
+        if self.remembered_bytes > REMEMBERED_BYTES:
             self.words.clear()
+            self.remembered_bytes = 0
         new = list({w for w in words if w not in self.words})
-        for word, ids in zip(new, self.splitter.encode(new, num_threads=1)):
-            self.words[word] = np.array(ids, np.int32).tobytes()
+        pieces = [array("i", ids).tobytes() for ids in self.splitter.encode(new, num_threads=1)]
+        self.words.update(zip(new, pieces))
+        self.remembered_bytes += sum(map(sys.getsizeof, new)) + sum(map(sys.getsizeof, pieces))
         ids = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
         lengths = self.lengths[ids]
         if (ids == self.splitter.unk_id()).any():  # stands for a text of any length
@@ -179,7 +184,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _codec(model).decoder
-        for batch in batches:
+        for batch in slices(batches, "ids", 1 << 22):
             texts = [decoder.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=[*batch.schema.names, "text"])

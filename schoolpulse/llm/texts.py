@@ -28,9 +28,11 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 23) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each slice's texts take about ``max_bytes`` or are one row."""
+    """Cut batches so that each slice's texts, or lists of 4-byte numbers, take about ``max_bytes`` or are one row."""
     for batch in batches:
-        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        sizes = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+        sizes = sizes.fill_null(0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes.astype(np.int64))
         start = 0
         while start < batch.num_rows:

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import os
+import random
+import string
+import sys
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
 from schoolpulse.llm.sentencepiece_codec import Codec, decode_documents, encode_documents, read_model
+from schoolpulse.llm.texts import slices
 from tests.llm.frames import documents, prose
 
 TEXTS = ["", " ", "   ", "Hello world", "  two  spaces\n\tand lines \r\n ", "é ü ß ñ \U0001f600 日本語 \x00\x01", "▁a ▁▁b▁", "x" * 5000,
@@ -53,3 +58,21 @@ def test_character_map_matches_library(model, rule, trim):
         ids, starts = codec.encode(text[:20000])
         assert ids.tolist() == library.encode(text[:20000], add_eos=True), text[:40]
         assert len(starts) == len(ids) and (starts[1:] >= starts[:-1]).all()
+
+
+def test_long_words_do_not_fill_memory(model):
+    """A task that meets ever new, long words keeps few of them, and still encodes as the library does."""
+    codec, library, letters = Codec(model), sentencepiece.SentencePieceProcessor(model_proto=model), random.Random(1)
+    for _ in range(150):
+        text = " ".join("".join(letters.choices(string.ascii_lowercase, k=200)) for _ in range(500))
+        ids, _ = codec.encode(text)
+        kept = sum(sys.getsizeof(word) + sys.getsizeof(pieces) for word, pieces in codec.words.items())
+        assert kept < 40_000_000
+    assert ids.tolist() == library.encode(text, add_eos=True)
+
+
+def test_slices_of_number_lists():
+    """Lists are cut by their bytes; a null one has none, and a long one is a slice of its own."""
+    batch = pa.record_batch([pa.array([[1, 2], None, [3], [4] * 9, []], pa.list_(pa.int32()))], names=["ids"])
+    assert [part.column("ids").to_pylist() for part in slices(iter([batch]), "ids", 12)] == [
+        [[1, 2], None, [3]], [[4] * 9], [[]]]
