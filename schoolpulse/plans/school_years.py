Growth by school year (growth_by_school_year): shuffle attempts once, with fewer columns

Symptom: The query shuffled 1,027 MB for 0.06 GB of tables.
Evidence: Spark doesn't know how short the lists of years and terms are, so it shuffled all stays and attempts by year and by term name (273 MB) before it dealt them by student. The attempts then carried norms and percentiles through two more shuffles, though only the score is returned.
Fix: The lists of years and terms, which are parameters of a few rows a year, are broadcast. Only standard error and score are kept to choose the best attempt; the other columns of the order decide between equal scores.
Effect: at 1 GB of input CPU 1418 -> 1268 s, shuffle 10.36 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.96 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 612 -> 512 MB; at 6 GB of input CPU 6519 -> 6126 s, shuffle 62.38 -> 28.02 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 5.79 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 713 -> 671 MB; with hot keys, at 1 GB of input CPU 1171 -> 1263 s, shuffle 9.79 -> 4.40 GB, spill 0.26 -> 0.00 GB, read 1.15 -> 0.94 GB, longest task 17 -> 28 s, peak JVM execution memory of a task 978 -> 844 MB.

@@ -1,8 +1,8 @@
 """Season growth for every school year on file, in one run.
 
 Each school year has its own stay dates and test terms, given as rows of a small
-table. Stays find their year by a range join, attempts by the name of their
-term, and everything after that runs once for all years.
+table, which is sent to all tasks. Stays find their year by a range join, attempts
+by the name of their term, and everything after that runs once for all years.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from schoolpulse.plans.growth import BEST_ATTEMPT_ORDER, discipline_exclusion, s
 from schoolpulse.sources.tables import SchoolTables
 
 SEASONS = ("fall", "winter", "spring")
+#: What decides the best attempt's score; the order's later columns only choose between attempts with equal scores.
+BEST_SCORE_ORDER = BEST_ATTEMPT_ORDER[: [name for name, _ in BEST_ATTEMPT_ORDER].index("rit_score") + 1]
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ def stays_by_year(stays: DataFrame, years: Sequence[SchoolYear]) -> DataFrame:
     rows = [(y.school_year, y.start_after, y.end_before, calendar) for y in years
             for calendar in range(y.start_after.year, y.end_before.year + 1)]
     dates = stays.sparkSession.createDataFrame(rows, "school_year string, start_after date, end_before date, calendar int")
-    return stays.join(dates, F.year("start_date") == F.col("calendar")).where(
+    return stays.join(F.broadcast(dates), F.year("start_date") == F.col("calendar")).where(
         (F.col("start_date") > F.col("start_after")) & (F.col("end_date") < F.col("end_before"))
     ).select("school_year", "student_id", "start_date")
 
@@ -70,13 +72,15 @@ def build_growth_by_school_year(
     students = stays_with_open_terms(t, stays_by_year(t.site_affiliations, years)).where(
         F.col("local_student_id").isNotNull()).select(
         *keys, F.col("local_student_id").alias("student_id"), "grade_level_id").distinct()
-    values = [name for name, _ in BEST_ATTEMPT_ORDER if name != "grade_level_id"]
-    attempts = discipline_exclusion(t.assessments, cfg.excluded_disciplines).join(terms, "term_name").select(
-        F.col("student_id").alias("sis_student_id"), "school_year", "season", F.col("discipline").alias("subject"), *values
+    values = [name for name, _ in BEST_SCORE_ORDER]
+    attempts = discipline_exclusion(t.assessments, cfg.excluded_disciplines).join(F.broadcast(terms), "term_name").select(
+        F.col("student_id").alias("sis_student_id"), "school_year", "season", F.col("discipline").alias("subject"),
+        "test_name", *values
     )  # repeats stay: they can't change which attempt is best, and dropping them would shuffle all attempts once more
-    eligible = students.join(attempts, keys).where(test_suits_grade(F.col("grade_level_id"), F.col("test_name"), cfg))
+    eligible = students.join(attempts, keys).where(test_suits_grade(F.col("grade_level_id"), F.col("test_name"), cfg)).select(
+        "school_year", "student_id", "subject", "season", *values)
     best = best_per_group_and_class(eligible, ["school_year", "student_id", "subject"], "season",
-                                    {season: season for season in SEASONS}, BEST_ATTEMPT_ORDER)
+                                    {season: season for season in SEASONS}, BEST_SCORE_ORDER)
     scores = [F.col(season)["rit_score"].alias(f"{season}_rit") for season in SEASONS]
     return best.select("school_year", "student_id", "subject", *scores).select(
         "*", (F.col("winter_rit") - F.col("fall_rit")).alias("fw_change"),
