Dashboard view in the catalog (warehouse_refresh): shuffle attempts once less

Symptom: The refresh shuffled 784 MB for 0.09 GB of tables, nearly all of it to count the rows of the dashboard view.
Evidence: The view merged repeated attempts first, which shuffled all attempts by all of their columns before the join shuffled them by student, and did so twice, as the view reads them for the ranks too. It also joined the rank of every attempt, though most rank first.
Fix: Repeated attempts stay until each student's seasons are collected, where they drop out; ranks count them one by one. Only ranks after the first are joined.
Effect: at 1 GB of input CPU 1332 -> 1120 s, shuffle 7.82 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.17 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 612 -> 612 MB; at 6 GB of input CPU 5855 -> 4466 s, shuffle 47.69 -> 31.24 GB, spill 0.72 -> 0.00 GB, read 13.58 -> 12.98 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 883 -> 755 MB; with hot keys, at 1 GB of input CPU 1404 -> 1060 s, shuffle 7.16 -> 4.57 GB, spill 0.12 -> 0.28 GB, read 2.20 -> 2.10 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 1074 -> 873 MB.

@@ -59,9 +59,11 @@ FROM {database}.student_report r LEFT JOIN {database}.withdrawals w ON w.student
 def growth_dashboard_view(database: str, cfg: SchoolYearConfig = DEFAULT_YEAR) -> str:
     """SQL of the growth dashboard over ``database``'s tables.
 
-    Like the DataFrame plan, it merges repeated rows before the attempts join,
-    ranks by counts per standard error instead of sorting all attempts of a key,
-    and collects each student's seasons by subject before it pairs them.
+    Like the DataFrame plan, it ranks by counts per standard error instead of
+    sorting all attempts of a key, and collects each student's seasons by subject
+    before it pairs them. Repeated attempts stay until then: ranks count them, and
+    merging them earlier would shuffle all attempts once more. Most attempts rank
+    first, so only the ranks of the others are joined.
     """
     suits = " OR ".join(f"(grade_level_id IN ({_list(grades)}) AND test_name IN ({_list(tests)}))"
                         for grades, tests in cfg.eligible_tests)
@@ -89,19 +91,20 @@ tested AS (
   WHERE start_date > DATE'{cfg.score_start_after}' AND end_date < DATE'{cfg.score_end_before}' GROUP BY ALL),
 attempts AS (
   SELECT student_id, test_local_id, term_name, discipline AS subject, test_name, percentile, rit_score, standard_error,
-    fw_growth, fs_growth, count(*) AS attempts
+    fw_growth, fs_growth
   FROM {database}.assessments
-  WHERE term_name IN ({_list(cfg.terms)}) AND discipline NOT IN ({_list(cfg.excluded_disciplines)}) GROUP BY ALL),
+  WHERE term_name IN ({_list(cfg.terms)}) AND discipline NOT IN ({_list(cfg.excluded_disciplines)})),
 eligible AS (
-  SELECT a.*, t.local_student_id, t.grade_level_id, t.stays * a.attempts AS combinations
+  SELECT a.*, t.local_student_id, t.grade_level_id, t.stays
   FROM tested t JOIN attempts a ON a.student_id = t.sis_student_id WHERE {suits}),
 errors AS (
-  SELECT test_local_id, term_name, subject, standard_error, sum(combinations) AS n FROM eligible GROUP BY ALL),
+  SELECT test_local_id, term_name, subject, standard_error, sum(stays) AS n FROM eligible GROUP BY ALL),
 ranks AS (
   SELECT *, 1 + coalesce(sum(n) OVER (PARTITION BY test_local_id, term_name, subject ORDER BY standard_error DESC
     NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS best_test FROM errors),
 ranked AS (
-  SELECT e.*, best_test FROM eligible e JOIN ranks r ON e.test_local_id <=> r.test_local_id
+  SELECT e.*, coalesce(r.best_test, 1) AS best_test
+  FROM eligible e LEFT JOIN (SELECT * FROM ranks WHERE best_test > 1) r ON e.test_local_id <=> r.test_local_id
     AND e.term_name = r.term_name AND e.subject = r.subject AND e.standard_error <=> r.standard_error),
 seasons AS (
   SELECT local_student_id AS tested_id, subject, {seasons}
